@@ -56,3 +56,17 @@ def row_image(before: Column, after: Column) -> Column:
 def flag_true(text: Column) -> Column:
     """JSON true or text equal to 'true' in any case; anything else is false."""
     return F.coalesce(F.lower(text) == "true", F.lit(False))
+
+
+def delivery_rank(topic: Column, value: Column) -> Column:
+    """Orders the deliveries of one ``seq``; the highest is the change's record.
+
+    Deliveries of a change are normally identical. Should they differ, an
+    intact record beats one without a value, then topic and a hash of the
+    value decide, so every job picks the same record for a ``seq``.
+    """
+    return F.struct(
+        value.isNotNull().alias("has_value"),
+        topic.alias("topic"),
+        F.xxhash64(value).alias("value_hash"),
+    )

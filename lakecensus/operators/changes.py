@@ -22,6 +22,7 @@ from lakecensus.functions import file_entries as fe
 from lakecensus.functions.images import (
     EMPTY_OBJECT,
     OP_NAMES,
+    delivery_rank,
     flag_true,
     has_fields,
     image_or_empty,
@@ -42,11 +43,16 @@ LOG_OPS = ("c", "u", "d")
 
 
 def dedupe_change_feed(feed: DataFrame) -> DataFrame:
-    """One row per distinct ``seq``, with its first landing time."""
-    return feed.groupBy("seq").agg(
-        F.any_value("topic").alias("topic"),
-        F.any_value("value").alias("value"),
-        F.min("landed_at").alias("landed_at"),
+    """One row per distinct ``seq``, with its first landing time.
+
+    Every delivery of a change carries the same topic and value; should
+    they differ, :func:`delivery_rank` picks the record. The aggregate combines
+    map-side before the shuffle, so a change delivered many times costs one
+    row per task.
+    """
+    record = F.max_by(F.struct("topic", "value"), delivery_rank(F.col("topic"), F.col("value")))
+    return feed.groupBy("seq").agg(record.alias("r"), F.min("landed_at").alias("landed_at")).select(
+        "seq", "r.topic", "r.value", "landed_at"
     )
 
 
@@ -99,7 +105,7 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
     unknown_relation, unknown_op), checked (the record is subject to the
     content checks), in_log (the change belongs to ``L``), has_image,
     before_committed, img (parsed image), before, after, topic, value,
-    landed_at.
+    landed_at, rank (which delivery of a ``seq`` stands for the change).
     """
     value = F.col("value")
     ok_json = value.isNotNull() & is_json_object(value)
@@ -142,6 +148,7 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
         "topic",
         "value",
         "landed_at",
+        delivery_rank(F.col("topic"), F.col("value")).alias("rank"),
     )
 
 
@@ -183,6 +190,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
             null_s.alias("topic"),
             null_s.alias("value"),
             F.lit(None).cast("timestamp").alias("landed_at"),
+            delivery_rank(null_s, null_s).alias("rank"),
         ]
 
     commits = commit_snapshot.select(
@@ -235,54 +243,101 @@ def with_content_checks(typed: DataFrame) -> DataFrame:
 
 def feed_log_changes(typed_feed: DataFrame) -> DataFrame:
     """The feed's part of ``L`` as text: seq, relation, op, before, after."""
+    record = F.struct("in_log", "relation", "op", "before", "after")
     return (
-        typed_feed.filter("in_log")
-        .select("seq", "relation", "op", "before", "after")
-        .dropDuplicates(["seq"])
+        typed_feed.groupBy("seq")
+        .agg(F.max_by(record, "rank").alias("c"))
+        .filter("c.in_log")
+        .select("seq", "c.relation", "c.op", "c.before", "c.after")
     )
 
 
-def project_table_changes(typed: DataFrame) -> DataFrame:
-    """Typed attributes of every ``table_info`` change of ``L`` with a table_id.
-
-    Repeats of a ``seq`` are still present; callers drop them where the
-    rows are partitioned by table.
-    """
+# Narrow typed fields of a change: all the reports need once the file list
+# has been reduced to its count and size.
+def _narrow_fields() -> list[Column]:
     img = F.col("img")
-    return typed.filter(
-        F.col("in_log") & (F.col("relation") == schemas.TABLE_RELATION) & img["table_id"].isNotNull()
-    ).select(
-        "seq",
-        "op",
+    return [
+        F.col("relation"),
+        F.col("op"),
+        F.col("reason"),
+        F.col("in_log"),
+        F.col("has_image"),
+        F.col("before_committed"),
         img["table_id"].alias("table_id"),
+        img["partition_desc"].alias("partition_desc"),
+        img["commit_op"].alias("commit_op"),
+        flag_true(img["committed"]).alias("committed"),
+        F.col("n_files"),
+        F.col("n_bytes"),
         img["table_name"].alias("table_name"),
         img["table_namespace"].alias("namespace"),
         img["domain"].alias("domain"),
         img["creator"].alias("creator"),
+    ]
+
+
+def distinct_changes(checked: DataFrame) -> DataFrame:
+    """One narrow typed row per change (source, seq), repeats resolved.
+
+    Each record is parsed, checked and reduced map-side, so the shuffle that
+    groups deliveries by ``seq`` moves ~100-byte rows, never the JSON text
+    or the file lists; repeated deliveries also combine before it.
+    """
+    return (
+        checked.groupBy("source", "seq")
+        .agg(F.max_by(F.struct(*_narrow_fields()), "rank").alias("c"), F.min("landed_at").alias("landed_at"))
+        .select("source", "seq", "c.*", "landed_at")
     )
 
 
-def project_commit_changes(checked: DataFrame) -> DataFrame:
+def project_table_changes(changes: DataFrame) -> DataFrame:
+    """Typed attributes of every ``table_info`` change of ``L`` with a table_id."""
+    return changes.filter(
+        F.col("in_log") & (F.col("relation") == schemas.TABLE_RELATION) & F.col("table_id").isNotNull()
+    ).select("seq", "op", "table_id", "table_name", "namespace", "domain", "creator")
+
+
+def project_commit_changes(changes: DataFrame) -> DataFrame:
     """Typed fields of every ``data_commit_info`` change of ``L`` with an image.
 
-    Input is :func:`with_content_checks` output; the result keeps ``reason``,
+    Input is :func:`distinct_changes` output; the result keeps ``reason``,
     ``n_files`` and ``n_bytes`` so later steps need no second decode.
     """
-    img = F.col("img")
-    return checked.filter(
+    return changes.filter(
         F.col("in_log") & (F.col("relation") == schemas.COMMIT_RELATION) & F.col("has_image")
     ).select(
-        "seq",
-        "op",
+        "seq", "op", "table_id", "partition_desc", "commit_op", "committed", "before_committed",
+        "reason", "n_files", "n_bytes",
+    )
+
+
+def commit_changes_with_files(checked: DataFrame) -> DataFrame:
+    """As :func:`project_commit_changes`, each change once, with its file list.
+
+    The record standing for a change is chosen among all its deliveries
+    first; only then are commit changes of the log kept.
+    """
+    img = F.col("img")
+    is_commit = F.col("in_log") & (F.col("relation") == schemas.COMMIT_RELATION) & F.col("has_image")
+    record = F.struct(
+        is_commit.alias("is_commit"),
+        F.col("op"),
         img["table_id"].alias("table_id"),
         img["partition_desc"].alias("partition_desc"),
         img["commit_op"].alias("commit_op"),
         flag_true(img["committed"]).alias("committed"),
-        "before_committed",
-        img["file_ops"].alias("file_ops"),
-        "reason",
-        "n_files",
-        "n_bytes",
+        F.col("before_committed"),
+        F.when(is_commit, img["file_ops"]).alias("file_ops"),
+        F.col("reason"),
+        F.col("n_files"),
+        F.col("n_bytes"),
+    )
+    return (
+        checked.groupBy("source", "seq")
+        .agg(F.max_by(record, "rank").alias("c"))
+        .filter("c.is_commit")
+        .select("seq", "c.*")
+        .drop("is_commit")
     )
 
 
@@ -314,11 +369,23 @@ def committed_additions(commits: DataFrame) -> DataFrame:
 
 
 def reject_changes(checked: DataFrame) -> DataFrame:
-    """One row per rejected candidate: source, seq, relation, reason, and the record."""
+    """One row per rejected change: source, seq, relation, reason, and the record.
+
+    The record standing for a change is chosen as everywhere else; only
+    rejected records carry their text through the shuffle.
+    """
+    rejected = F.col("reason").isNotNull()
+    verdict = F.struct(
+        F.col("reason"),
+        F.col("relation"),
+        F.when(rejected, F.col("topic")).alias("topic"),
+        F.when(rejected, F.col("value")).alias("value"),
+    )
     return (
-        checked.filter(F.col("reason").isNotNull())
-        .select("source", "seq", "relation", "reason", "topic", "value")
-        .dropDuplicates(["source", "seq"])
+        checked.groupBy("source", "seq")
+        .agg(F.max_by(verdict, "rank").alias("v"))
+        .filter(F.col("v.reason").isNotNull())
+        .select("source", "seq", "v.relation", "v.reason", "v.topic", "v.value")
     )
 
 

@@ -33,14 +33,6 @@ PARTITION_KEY = ["table_id", "partition_desc"]
 MEASURES = ["file_counts", "file_total_size", "file_base_count", "file_base_size"]
 
 
-def dedupe_by_partition(effective: DataFrame) -> DataFrame:
-    """Hash-partitions effective changes by partition and drops repeated ``seq``.
-
-    The de-duplication and the fold's window share this one exchange.
-    """
-    return effective.repartition(*PARTITION_KEY).dropDuplicates(PARTITION_KEY + ["seq"])
-
-
 def partition_assets_history(effective: DataFrame) -> DataFrame:
     """A partition's four measures after each effective commit change."""
     running = Window.partitionBy(*PARTITION_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
@@ -147,13 +139,8 @@ def top_partitions_by_base_files(current: DataFrame, limit: int = 100) -> DataFr
 def file_actions_by_partition(additions_manifest: DataFrame) -> DataFrame:
     """Entries and bytes per partition and action over committed additions.
 
-    Input: manifest rows of append and compact changes, repeats included.
-    One exchange on the partition key serves both the de-duplication of
-    redelivered entries and the grouping, whose keys extend it.
+    Input: manifest rows of append and compact changes.
     """
-    return (
-        additions_manifest.repartition(*PARTITION_KEY)
-        .dropDuplicates(PARTITION_KEY + ["seq", "pos"])
-        .groupBy(*PARTITION_KEY, "action")
-        .agg(F.count(F.lit(1)).alias("n_entries"), F.sum("size").alias("bytes"))
+    return additions_manifest.groupBy(*PARTITION_KEY, "action").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.sum("size").alias("bytes")
     )

@@ -34,7 +34,7 @@ def table_timeline(history: DataFrame, table_changes: DataFrame) -> DataFrame:
     """Attribute and number changes of each table, with both sides carried forward.
 
     ``history`` is the partition history (one row per effective change);
-    ``table_changes`` holds attribute rows, repeats allowed. Output columns:
+    ``table_changes`` holds attribute rows. Output columns:
     table_id, seq, is_number, has_attrs, has_numbers, attrs (struct), and
     the five table numbers as of that seq.
     """
@@ -49,7 +49,7 @@ def table_timeline(history: DataFrame, table_changes: DataFrame) -> DataFrame:
         F.struct(*ATTRIBUTE_FIELDS).alias("attrs"),
         *[zero.alias(f"d_{c}") for c in TABLE_NUMBERS],
     )
-    merged = numbers.unionByName(attributes).repartition("table_id").dropDuplicates(["table_id", "seq"])
+    merged = numbers.unionByName(attributes)
     running = Window.partitionBy("table_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     return merged.select(
         "table_id", "seq", "is_number",

@@ -76,11 +76,11 @@ def reject_changes(spark: SparkSession, location: str) -> DataFrame:
 
 def project_table_changes(spark: SparkSession, location: str) -> DataFrame:
     """Typed table attributes of every table_info change of the log."""
-    return _pipeline(spark, location).table_changes.dropDuplicates(["seq"])
+    return _pipeline(spark, location).table_changes
 
 
 def _commits_once(p: AssetPipeline) -> DataFrame:
-    return p.commit_changes.dropDuplicates(["seq"])
+    return p.commits_with_files
 
 
 def project_commit_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -93,7 +93,7 @@ def project_commit_changes(spark: SparkSession, location: str) -> DataFrame:
 def commit_file_stats(spark: SparkSession, location: str) -> DataFrame:
     """Number of file entries and their total size for every commit change."""
     p = _pipeline(spark, location)
-    return p.commit_changes.select("seq", "n_files", "n_bytes").dropDuplicates(["seq"])
+    return p.commit_changes.select("seq", "n_files", "n_bytes")
 
 
 def classify_commit_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -204,8 +204,7 @@ def top_tables_by_bytes(spark: SparkSession, location: str) -> DataFrame:
 
 def table_moves(spark: SparkSession, location: str) -> DataFrame:
     """Every change of a table's namespace, domain or creator."""
-    attrs = _pipeline(spark, location).table_changes.repartition("table_id").dropDuplicates(["table_id", "seq"])
-    return reports.table_moves(attrs)
+    return reports.table_moves(_pipeline(spark, location).table_changes)
 
 
 def null_group_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -216,20 +215,14 @@ def null_group_tables(spark: SparkSession, location: str) -> DataFrame:
 def late_change_report(spark: SparkSession, location: str) -> DataFrame:
     """Feed changes that landed after a higher-seq change of their table."""
     p = _pipeline(spark, location)
-    landed = (
-        p.typed_feed.filter(F.col("in_log") & F.col("img.table_id").isNotNull())
-        .groupBy("seq")
-        .agg(
-            F.any_value("img.table_id").alias("table_id"),
-            F.any_value("relation").alias("relation"),
-            F.min("landed_at").alias("landed_at"),
-        )
-    )
+    landed = p.changes.filter(
+        (F.col("source") == "feed") & F.col("in_log") & F.col("table_id").isNotNull()
+    ).select("seq", "table_id", "relation", "landed_at")
     return reports.late_change_report(landed)
 
 
 def _additions_once(p: AssetPipeline) -> DataFrame:
-    return p.additions_manifest.dropDuplicates(["seq", "pos"])
+    return p.additions_manifest
 
 
 def approx_file_size_quantiles(spark: SparkSession, location: str) -> DataFrame:

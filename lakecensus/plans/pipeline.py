@@ -92,20 +92,30 @@ class AssetPipeline:
     def checked(self) -> DataFrame:
         return changes.with_content_checks(self.typed)
 
+    @cached_property
+    def changes(self) -> DataFrame:
+        """One narrow typed row per change, repeated deliveries resolved."""
+        return changes.distinct_changes(self.checked)
+
     @cached_property
     def table_changes(self) -> DataFrame:
-        """Attribute rows, repeats of a seq still present."""
-        return changes.project_table_changes(self.typed)
+        """Attribute rows of the change log."""
+        return changes.project_table_changes(self.changes)
 
     @cached_property
     def commit_changes(self) -> DataFrame:
-        """Typed commit rows with reason and file stats, repeats still present."""
-        return changes.project_commit_changes(self.checked)
+        """Typed commit rows of the change log with reason and file stats."""
+        return changes.project_commit_changes(self.changes)
+
+    @cached_property
+    def commits_with_files(self) -> DataFrame:
+        """Commit rows of the change log with their file lists, each once."""
+        return changes.commit_changes_with_files(self.checked)
 
     @cached_property
     def effective(self) -> DataFrame:
-        """Effective commit changes, partitioned by partition key, each once."""
-        return partitions.dedupe_by_partition(changes.classify_commit_changes(self.commit_changes))
+        """Effective commit changes."""
+        return changes.classify_commit_changes(self.commit_changes)
 
     # -- partitions ------------------------------------------------------
     @cached_property
@@ -150,16 +160,11 @@ class AssetPipeline:
         return groups.group_assets(self.table_assets_history, level)
 
     # -- manifest --------------------------------------------------------
-    @cached_property
-    def valid_commits_once(self) -> DataFrame:
-        """Commit rows not rejected, each seq once (file lists included)."""
-        return self.commit_changes.filter(F.col("reason").isNull()).dropDuplicates(["seq"])
-
     @cached_property
     def manifest(self) -> DataFrame:
-        return changes.decode_file_manifest(self.valid_commits_once)
+        return changes.decode_file_manifest(self.commits_with_files)
 
     @cached_property
     def additions_manifest(self) -> DataFrame:
-        """Manifest rows of committed appends and compactions, repeats included."""
-        return changes.decode_file_manifest(changes.committed_additions(self.commit_changes))
+        """Manifest rows of committed appends and compactions."""
+        return changes.decode_file_manifest(changes.committed_additions(self.commits_with_files))
