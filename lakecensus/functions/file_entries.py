@@ -17,15 +17,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Standard Base64 alphabet, padding optional but correct when present; no
-# whitespace or line breaks.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$"
+# whitespace or line breaks. Possessive, so a long entry never backtracks.
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$"
 
 # A signed decimal integer, as a 64-bit parser accepts it.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # One field: runs of characters other than comma and quote, or a quoted run
 # that ends at the next quote (or at the end of the text).
-FIELD_PATTERN = r'(?:^|,)((?:[^,"]|"[^"]*(?:"|$))*)'
+_FIELD = r'(?:[^,"]++|"[^"]*+"?+)*+'
+
+# The first, second and third field of an entry's inner text.
+FIELD_PATTERNS = {1: rf"^({_FIELD})", 2: rf"^{_FIELD},({_FIELD})", 3: rf"^{_FIELD},{_FIELD},({_FIELD})"}
 
 
 def is_base64(entry: Column) -> Column:
@@ -34,15 +37,20 @@ def is_base64(entry: Column) -> Column:
 
 def decoded_text(entry: Column) -> Column:
     """Entry text with invalid UTF-8 replaced by U+FFFD; null if not Base64."""
-    raw = F.try_to_binary(entry, F.lit("base64"))
-    return F.when(is_base64(entry), F.make_valid_utf8(raw.cast("string")))
+    return F.make_valid_utf8(_raw_text(entry))
+
 
+def _raw_text(entry: Column) -> Column:
+    """Entry bytes as text, unchecked UTF-8; null if not Base64."""
+    return F.when(is_base64(entry), F.try_to_binary(entry, F.lit("base64")).cast("string"))
 
-def _inner(text: Column) -> Column:
+
+def inner_text(text: Column) -> Column:
     """Text between the first '(' and the last ')'; the whole text if absent."""
     opening = F.instr(text, "(")
-    closing = F.length(text) - F.instr(F.reverse(text), ")") + 1
-    has_both = (opening > 0) & (F.instr(F.reverse(text), ")") > 0) & (closing > opening)
+    from_end = F.instr(F.reverse(text), ")")
+    closing = F.length(text) - from_end + 1
+    has_both = (opening > 0) & (from_end > 0) & (closing > opening)
     return F.when(has_both, F.substring(text, opening + 1, closing - opening - 1)).otherwise(text)
 
 
@@ -51,40 +59,40 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.substring(field, F.lit(2), F.length(field) - 2)).otherwise(field)
 
 
-def entry_fields(text: Column) -> Column:
-    """The entry's fields, quotes removed, as an array of strings."""
-    fields = F.regexp_extract_all(_inner(text), F.lit(FIELD_PATTERN), 1)
-    return F.transform(fields, _unquote)
+def field(inner: Column, n: int) -> Column:
+    """Field ``n`` (1, 2 or 3) of an inner text, one pair of quotes removed.
 
+    Fields are separated by commas outside double quotes. A missing field
+    comes back empty, which no valid size is.
+    """
+    return _unquote(F.regexp_extract(inner, FIELD_PATTERNS[n], 1))
 
-def size_of(fields: Column) -> Column:
-    """Field 3 as BIGINT; null when missing or not a 64-bit decimal integer."""
-    text = F.element_at(fields, 3)
-    ok = (F.size(fields) >= 3) & text.rlike(INTEGER_PATTERN)
-    return F.when(ok, text.try_cast("bigint"))
 
+def parse_size(text: Column) -> Column:
+    """A field as BIGINT; null when not a 64-bit signed decimal integer."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
-def entry_size(entry: Column) -> Column:
-    """Bytes of one entry, null when the entry cannot be decoded."""
-    return size_of(entry_fields(decoded_text(entry)))
 
+def entry_problem(text: Column, size: Column) -> Column:
+    """'not_base64', 'bad_size' or null, from an entry's decoded text and size."""
+    return F.when(text.isNull(), F.lit("not_base64")).when(size.isNull(), F.lit("bad_size"))
 
-def entry_problem(entry: Column) -> Column:
-    """'not_base64', 'bad_size' or null for a decodable entry."""
-    return F.when(~is_base64(entry) | entry.isNull(), F.lit("not_base64")).when(
-        entry_size(entry).isNull(), F.lit("bad_size")
-    )
 
+def entry_sizes(file_ops: Column) -> Column:
+    """Size of every entry of a file list, null for an entry that cannot be decoded.
 
-def files_in(file_ops: Column) -> Column:
-    """Number of entries; null when the list is null or an entry is bad."""
-    return F.when(files_bytes(file_ops).isNotNull(), F.size(file_ops).cast("bigint"))
+    Each step is its own ``transform`` over the previous step's array, so an
+    entry is decoded, cut and parsed exactly once. The size field is ASCII,
+    so the text is not repaired here.
+    """
+    texts = F.transform(file_ops, _raw_text)
+    inners = F.transform(texts, inner_text)
+    return F.transform(inners, lambda x: parse_size(field(x, 3)))
 
 
 def files_bytes(file_ops: Column) -> Column:
     """Sum of entry sizes; 0 for an empty list, null when any entry is bad."""
-    sizes = F.transform(file_ops, entry_size)
     return F.when(
         file_ops.isNotNull(),
-        F.aggregate(sizes, F.lit(0).cast("bigint"), lambda acc, x: F.try_add(acc, x)),
+        F.aggregate(entry_sizes(file_ops), F.lit(0).cast("bigint"), lambda acc, x: F.try_add(acc, x)),
     )

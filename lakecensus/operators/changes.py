@@ -111,16 +111,25 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
     ok_json = value.isNotNull() & is_json_object(value)
     env = _envelope(value)
     relation = relation_of(F.col("topic"))
-    staged = feed.select(
+    parsed = feed.select(
         "seq",
         "topic",
         "value",
         "landed_at",
         relation.alias("relation"),
         ok_json.alias("ok_json"),
-        F.when(ok_json, env["op"]).alias("op_letter"),
-        F.when(ok_json, image_or_empty(env["before"])).alias("before"),
-        F.when(ok_json, image_or_empty(env["after"])).alias("after"),
+        F.when(ok_json, env).alias("env"),
+    )
+    images = parsed.select(
+        "seq", "topic", "value", "landed_at", "relation", "ok_json",
+        F.col("env.op").alias("op_letter"),
+        F.when(F.col("ok_json"), image_or_empty(F.col("env.before"))).alias("before"),
+        F.when(F.col("ok_json"), image_or_empty(F.col("env.after"))).alias("after"),
+    )
+    staged = images.select(
+        "*",
+        has_fields(F.col("before")).alias("has_before"),
+        has_fields(F.col("after")).alias("has_after"),
     )
     rel, letter = F.col("relation"), F.col("op_letter")
     front = (
@@ -129,7 +138,11 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
         .when(letter.isNull() | ~letter.isin(*OP_NAMES), F.lit("unknown_op"))
     )
     above = _above_mark(rel, F.col("seq"), marks)
-    image = row_image(F.col("before"), F.col("after"))
+    image = (
+        F.when(F.col("has_after"), F.col("after"))
+        .when(F.col("has_before"), F.col("before"))
+        .otherwise(F.lit(EMPTY_OBJECT))
+    )
     return staged.select(
         F.lit("feed").alias("source"),
         "seq",
@@ -138,8 +151,8 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
         front.alias("front_reason"),
         (front.isNull() & above).alias("checked"),
         (front.isNull() & above & letter.isin(*LOG_OPS)).alias("in_log"),
-        (has_fields(F.col("before")) | has_fields(F.col("after"))).alias("has_image"),
-        F.when(has_fields(F.col("before")), flag_true(F.get_json_object(F.col("before"), "$.committed")))
+        (F.col("has_before") | F.col("has_after")).alias("has_image"),
+        F.when(F.col("has_before"), flag_true(F.get_json_object(F.col("before"), "$.committed")))
         .otherwise(F.lit(True))
         .alias("before_committed"),
         F.from_json(image, IMAGE_FIELDS).alias("img"),
@@ -389,33 +402,37 @@ def reject_changes(checked: DataFrame) -> DataFrame:
     )
 
 
+def _entries(commits: DataFrame) -> DataFrame:
+    """One row per file entry: its decoded text, inner text and size."""
+    exploded = commits.select(
+        "seq", "table_id", "partition_desc", F.posexplode("file_ops").alias("pos", "entry")
+    )
+    decoded = exploded.select("*", fe.decoded_text(F.col("entry")).alias("text"))
+    inner = decoded.select("*", fe.inner_text(F.col("text")).alias("inner"))
+    return inner.select("*", fe.parse_size(fe.field(F.col("inner"), 3)).alias("size"))
+
+
 def decode_file_manifest(commits: DataFrame) -> DataFrame:
     """One row per file entry of every valid commit change."""
     valid = commits.filter(F.col("reason").isNull() & F.col("table_id").isNotNull())
-    entries = valid.select(
-        "seq", "table_id", "partition_desc", F.posexplode("file_ops").alias("pos", "entry")
-    )
-    fields = fe.entry_fields(fe.decoded_text(F.col("entry")))
-    return entries.select(
+    return _entries(valid).select(
         "seq",
         "table_id",
         "partition_desc",
         F.col("pos").cast("int").alias("pos"),
-        F.element_at(fields, 1).alias("path"),
-        F.element_at(fields, 2).alias("action"),
-        fe.size_of(fields).alias("size"),
+        fe.field(F.col("inner"), 1).alias("path"),
+        fe.field(F.col("inner"), 2).alias("action"),
+        "size",
     )
 
 
 def invalid_file_entries(commits: DataFrame) -> DataFrame:
     """Every file entry that cannot be decoded, with the reason."""
-    entries = commits.filter(F.col("file_ops").isNotNull()).select(
-        "seq", "table_id", F.posexplode("file_ops").alias("pos", "entry")
-    )
+    entries = _entries(commits.filter(F.col("file_ops").isNotNull()))
     return entries.select(
         "seq",
         "table_id",
         F.col("pos").cast("int").alias("pos"),
-        fe.entry_problem(F.col("entry")).alias("reason"),
+        fe.entry_problem(F.col("text"), F.col("size")).alias("reason"),
         "entry",
     ).filter(F.col("reason").isNotNull())

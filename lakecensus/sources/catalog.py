@@ -32,6 +32,17 @@ def read_table(spark: SparkSession, location: str, name: str, schema) -> DataFra
     return spark.read.schema(schema).parquet(f"{location}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when its files give fewer splits than that.
+
+    A table stored as a few large row groups scans in a few tasks, and the
+    per-record parsing that follows would run in those tasks alone. Many
+    files or row groups already split finely and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_jdbc_snapshot(spark: SparkSession, splits: JdbcSplits, schema) -> DataFrame:
     """A snapshot relation read over JDBC in ``num_splits`` ranges of ``seq``."""
     df = spark.read.jdbc(
