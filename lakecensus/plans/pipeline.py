@@ -62,10 +62,17 @@ def load_inputs(spark: SparkSession, location: str) -> CatalogInputs:
 
 
 class AssetPipeline:
-    """Every stage of the asset computation over one set of inputs."""
+    """Every stage of the asset computation over one set of inputs.
 
-    def __init__(self, inputs: CatalogInputs):
+    Built from catalog inputs, or from already typed changes (one narrow row
+    per change, as :func:`changes.distinct_changes` makes them) when the
+    caller keeps its own change history, as the incremental jobs do.
+    """
+
+    def __init__(self, inputs: CatalogInputs | None = None, typed_changes: DataFrame | None = None):
         self.inputs = inputs
+        if typed_changes is not None:
+            self.__dict__["changes"] = typed_changes
 
     # -- changes ---------------------------------------------------------
     @cached_property

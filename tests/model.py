@@ -92,9 +92,9 @@ def decode_entry(entry):
 class Model:
     """Every intermediate of the asset computation, built eagerly."""
 
-    def __init__(self, location: str, up_to: int | None = None):
+    def __init__(self, location: str, up_to: int | None = None, with_feed: bool = True):
         self.location = location
-        feed = read(location, "change_feed")
+        feed = read(location, "change_feed") if with_feed else []
         commits = read(location, "commit_snapshot")
         tables = read(location, "table_info_snapshot")
         if up_to is not None:
@@ -332,3 +332,36 @@ class Model:
             acc[0] += 1 if self.active[(lv, g, t)] else 0
             for i, k in enumerate(NUMBERS):
                 acc[i + 1] += r[k]
+
+
+def expected_reports(model: Model, with_priors: bool = True) -> set[tuple]:
+    """The four upserted reports in long form, as a set of rows."""
+    new_tables = {}
+    for r in model.described:
+        row = new_tables.setdefault(r["table_id"], {"first": r})
+        row["last"] = r
+    table = {
+        t: (t, v["first"]["table_name"], v["first"]["namespace"], v["first"]["domain"], v["first"]["creator"],
+            *[v["last"][k] for k in NUMBERS])
+        for t, v in new_tables.items()
+    }
+    groups = {lv: {g: tuple(v) for (l2, g), v in model.rollups.items() if l2 == lv} for lv in LEVELS}
+    if with_priors:
+        for r in read(model.location, "prior_table_assets"):
+            t = r["table_id"]
+            if t in table:
+                table[t] = (t, r["table_name"], r["namespace"], r["domain"], r["creator"], *table[t][5:])
+            else:
+                table[t] = (t, r["table_name"], r["namespace"], r["domain"], r["creator"], *[r[k] for k in NUMBERS])
+        names = {"namespace": "prior_namespace_assets", "domain": "prior_domain_assets", "creator": "prior_user_assets"}
+        cols = ("table_counts", "partition_counts", "file_counts", "file_total_size", "file_base_counts", "file_base_size")
+        for lv, name in names.items():
+            for r in read(model.location, name):
+                groups[lv].setdefault(r[lv], tuple(r[c] for c in cols))
+    out = set()
+    for t, (key, name, ns, dom, cre, *nums) in table.items():
+        out.add(("table", key, name, ns, dom, cre, None, *nums))
+    for lv, rows in groups.items():
+        for g, nums in rows.items():
+            out.add((lv, g, None, None, None, None, *nums))
+    return out
