@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Standard Base64 alphabet, padding optional but correct when present; no
-# whitespace or line breaks. Possessive, so a long entry never backtracks.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$"
+# Standard Base64 alphabet with at most two padding characters at the end;
+# no whitespace or line breaks. The length rules are checked separately.
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
 
 # A signed decimal integer, as a 64-bit parser accepts it.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -32,7 +32,14 @@ FIELD_PATTERNS = {1: rf"^({_FIELD})", 2: rf"^{_FIELD},({_FIELD})", 3: rf"^{_FIEL
 
 
 def is_base64(entry: Column) -> Column:
-    return entry.rlike(BASE64_PATTERN)
+    """Valid standard Base64: padding optional, but complete when present.
+
+    Without padding the length must not leave a single character over;
+    with padding the length must be a multiple of four.
+    """
+    n = F.length(entry)
+    padded = entry.endswith("=")
+    return entry.rlike(BASE64_CHARS) & F.when(padded, n % 4 == 0).otherwise(n % 4 != 1)
 
 
 def decoded_text(entry: Column) -> Column:
