@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecensus.operators.partitions import MEASURES, PARTITION_KEY
+from lakecensus.operators.scans import running_by_key
 from lakecensus.schemas import TABLE_ATTRIBUTES, TABLE_NUMBERS
 
 ATTRIBUTE_FIELDS = ["table_name", "namespace", "domain", "creator"]
@@ -30,33 +31,45 @@ def _partition_deltas(history: DataFrame) -> DataFrame:
     return staged.select("table_id", "seq", *deltas)
 
 
-def table_timeline(history: DataFrame, table_changes: DataFrame) -> DataFrame:
+def table_timeline(history: DataFrame, table_changes: DataFrame, boundaries: list[int] | None = None) -> DataFrame:
     """Attribute and number changes of each table, with both sides carried forward.
 
     ``history`` is the partition history (one row per effective change);
-    ``table_changes`` holds attribute rows. Output columns:
-    table_id, seq, is_number, has_attrs, has_numbers, attrs (struct), and
-    the five table numbers as of that seq.
+    ``table_changes`` holds attribute rows. Output columns: table_id, seq,
+    is_number, has_attrs, has_numbers, attrs (struct), and the five table
+    numbers as of that seq. With ``boundaries`` (seq quantiles), a table's
+    rows are scanned in chunks so a hot table spreads over many tasks.
     """
     zero = F.lit(0).cast("bigint")
     numbers = _partition_deltas(history).select(
         "table_id", "seq", F.lit(True).alias("is_number"),
         F.lit(None).cast("struct<table_name:string,namespace:string,domain:string,creator:string>").alias("attrs"),
+        F.lit(1).cast("bigint").alias("n_numbers"),
         *[F.col(f"d_{c}") for c in TABLE_NUMBERS],
     )
     attributes = table_changes.select(
         "table_id", "seq", F.lit(False).alias("is_number"),
         F.struct(*ATTRIBUTE_FIELDS).alias("attrs"),
+        zero.alias("n_numbers"),
         *[zero.alias(f"d_{c}") for c in TABLE_NUMBERS],
     )
     merged = numbers.unionByName(attributes)
-    running = Window.partitionBy("table_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return merged.select(
+    sums = ["n_numbers", *[f"d_{c}" for c in TABLE_NUMBERS]]
+    if boundaries is not None:
+        scanned = running_by_key(merged, "table_id", boundaries, sums, ["attrs"])
+    else:
+        running = Window.partitionBy("table_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        scanned = merged.select(
+            "*",
+            *[F.sum(c).over(running).alias(f"run_{c}") for c in sums],
+            F.last("attrs", ignorenulls=True).over(running).alias("last_attrs"),
+        )
+    return scanned.select(
         "table_id", "seq", "is_number",
-        (F.count(F.col("attrs")).over(running) > 0).alias("has_attrs"),
-        (F.count_if(F.col("is_number")).over(running) > 0).alias("has_numbers"),
-        F.last("attrs", ignorenulls=True).over(running).alias("attrs"),
-        *[F.sum(f"d_{c}").over(running).cast("bigint").alias(c) for c in TABLE_NUMBERS],
+        F.col("last_attrs").isNotNull().alias("has_attrs"),
+        (F.col("run_n_numbers") > 0).alias("has_numbers"),
+        F.col("last_attrs").alias("attrs"),
+        *[F.col(f"run_d_{c}").cast("bigint").alias(c) for c in TABLE_NUMBERS],
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecensus import schemas
-from lakecensus.operators import changes, groups, partitions, tables
+from lakecensus.operators import changes, groups, partitions, scans, tables
 from lakecensus.sources import catalog
 
 
@@ -138,9 +138,27 @@ class AssetPipeline:
     def table_numbers(self) -> DataFrame:
         return tables.table_numbers(self.partition_assets)
 
+    @cached_property
+    def seq_boundaries(self) -> list[int]:
+        """Quantiles of seq over the change log, to cut per-key scans into chunks.
+
+        Taken from the seq column of the inputs alone (a narrow scan), not
+        from the computed changes, so the plan is not evaluated twice.
+        """
+        chunks = int(self.changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if self.inputs is None:
+            seqs = self.changes.select("seq")
+        else:
+            parts = [df.select("seq") for df in (self.inputs.feed, self.inputs.commit_snapshot,
+                                                 self.inputs.table_info_snapshot) if df is not None]
+            seqs = parts[0]
+            for p in parts[1:]:
+                seqs = seqs.unionByName(p)
+        return scans.seq_boundaries(seqs, chunks)
+
     @cached_property
     def timeline(self) -> DataFrame:
-        return tables.table_timeline(self.partition_history, self.table_changes)
+        return tables.table_timeline(self.partition_history, self.table_changes, self.seq_boundaries)
 
     @cached_property
     def table_counts_history(self) -> DataFrame:
