@@ -50,7 +50,13 @@ def running_by_key(
     ``run_<c>`` running sum of each column in ``sums`` and ``last_<c>``
     last non-null value of each column in ``lasts``.
     """
-    chunked = df.withColumn("_chunk", chunk_of(F.col("seq"), boundaries))
+    # The rows, partitioned by (key, chunk), are written once to the
+    # checkpoint folder: the chunk summaries, the join with their prefixes
+    # and the window within each chunk all read that partitioning, so the
+    # input is computed once and the big side never shuffles again.
+    chunked = (
+        df.withColumn("_chunk", chunk_of(F.col("seq"), boundaries)).repartition(key, "_chunk").checkpoint(eager=True)
+    )
     summary = chunked.groupBy(key, "_chunk").agg(
         *[F.sum(c).alias(f"_s_{c}") for c in sums],
         *[F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("seq"), F.col(c).alias("v")))).alias(f"_l_{c}")

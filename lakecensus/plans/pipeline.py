@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakecensus import schemas
 from lakecensus.operators import changes, groups, partitions, scans, tables
+from lakecensus.session import checkpoint_root
 from lakecensus.sources import catalog
 
 
@@ -101,8 +102,16 @@ class AssetPipeline:
 
     @cached_property
     def changes(self) -> DataFrame:
-        """One narrow typed row per change, repeated deliveries resolved."""
-        return changes.distinct_changes(self.checked)
+        """One narrow typed row per change, repeated deliveries resolved.
+
+        Written once to the checkpoint folder: every later stage reads these
+        narrow rows, so the raw records are parsed and decoded once however
+        many branches the plan has, and a lost executor recomputes from the
+        written rows rather than from the feed.
+        """
+        spark = self.checked.sparkSession
+        checkpoint_root(spark)
+        return changes.distinct_changes(self.checked).checkpoint(eager=True)
 
     @cached_property
     def table_changes(self) -> DataFrame:
@@ -140,21 +149,9 @@ class AssetPipeline:
 
     @cached_property
     def seq_boundaries(self) -> list[int]:
-        """Quantiles of seq over the change log, to cut per-key scans into chunks.
-
-        Taken from the seq column of the inputs alone (a narrow scan), not
-        from the computed changes, so the plan is not evaluated twice.
-        """
+        """Quantiles of seq over the change log, to cut per-key scans into chunks."""
         chunks = int(self.changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if self.inputs is None:
-            seqs = self.changes.select("seq")
-        else:
-            parts = [df.select("seq") for df in (self.inputs.feed, self.inputs.commit_snapshot,
-                                                 self.inputs.table_info_snapshot) if df is not None]
-            seqs = parts[0]
-            for p in parts[1:]:
-                seqs = seqs.unionByName(p)
-        return scans.seq_boundaries(seqs, chunks)
+        return scans.seq_boundaries(self.changes.select("seq"), chunks)
 
     @cached_property
     def timeline(self) -> DataFrame:
