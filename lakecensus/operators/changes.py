@@ -41,6 +41,27 @@ IMAGE_FIELDS = (
 # Ops a feed change of the log may carry, and the ops a record may carry at all.
 LOG_OPS = ("c", "u", "d")
 
+# Each landed change once with its first landing time, stated in SQL over a
+# view named change_feed (deliveries of one seq are identical).
+DISTINCT_FEED_SQL = """
+SELECT seq, any_value(topic) AS topic, any_value(value) AS value, min(landed_at) AS landed_at
+FROM change_feed
+GROUP BY seq
+"""
+
+# The route of every distinct change whose value is a JSON object, stated in
+# SQL over a view named change_feed.
+ROUTED_CHANGES_SQL = """
+WITH d AS (SELECT seq, any_value(topic) AS topic, any_value(value) AS value FROM change_feed GROUP BY seq)
+SELECT seq,
+       CASE WHEN len(string_split(topic, '.')) >= 3 THEN string_split(topic, '.')[3] END AS relation,
+       CASE WHEN len(string_split(topic, '.')) >= 3 AND string_split(topic, '.')[3] = 'table_info' THEN 'table'
+            WHEN len(string_split(topic, '.')) >= 3 AND string_split(topic, '.')[3] = 'data_commit_info' THEN 'commit'
+            ELSE 'reject' END AS route
+FROM d
+WHERE value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
 
 def dedupe_change_feed(feed: DataFrame) -> DataFrame:
     """One row per distinct ``seq``, with its first landing time.
