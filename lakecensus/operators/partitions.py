@@ -26,15 +26,24 @@ window aggregates, so it runs as a sort-based window per partition key
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecensus.operators.scans import chunk_of
+
 PARTITION_KEY = ["table_id", "partition_desc"]
 MEASURES = ["file_counts", "file_total_size", "file_base_count", "file_base_size"]
 
 
-def partition_assets_history(effective: DataFrame) -> DataFrame:
-    """A partition's four measures after each effective commit change."""
+def partition_assets_history(effective: DataFrame, boundaries: list[int] | None = None) -> DataFrame:
+    """A partition's four measures after each effective commit change.
+
+    With ``boundaries`` (seq quantiles) every partition's changes are folded
+    in seq chunks, so a partition holding a large share of all commits
+    spreads over many tasks (see :func:`_chunked_fold`).
+    """
+    if boundaries:
+        return _chunked_fold(effective, boundaries)
     running = Window.partitionBy(*PARTITION_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     retract = F.col("kind") == "retract"
     floorable = ~retract
@@ -103,23 +112,23 @@ def partition_anomaly_audit(current: DataFrame) -> DataFrame:
 def compaction_history(effective: DataFrame) -> DataFrame:
     """Compactions per partition, the last one, and effective changes since.
 
-    The last compaction's seq is a window maximum over the partition; the
-    grouping that follows reuses the window's partitioning, so the job has
-    one exchange (none when the input is already partitioned by key).
+    Two aggregations that combine map-side, joined on the partition key: a
+    partition with a large share of the changes is split by the adaptive
+    skew-join handling rather than sorted in one task.
     """
     compact = F.col("kind") == "compact"
-    whole = Window.partitionBy(*PARTITION_KEY)
-    marked = effective.select(
-        *PARTITION_KEY, "seq", "kind", F.max(F.when(compact, F.col("seq"))).over(whole).alias("last_compaction_seq")
+    per_partition = (
+        effective.groupBy(*PARTITION_KEY)
+        .agg(F.count_if(compact).alias("n_compactions"), F.max(F.when(compact, F.col("seq"))).alias("last_compaction_seq"))
+        .filter(F.col("n_compactions") > 0)
     )
-    return (
-        marked.filter(F.col("last_compaction_seq").isNotNull())
+    since = (
+        effective.join(per_partition.select(*PARTITION_KEY, "last_compaction_seq"), PARTITION_KEY)
         .groupBy(*PARTITION_KEY)
-        .agg(
-            F.count_if(compact).alias("n_compactions"),
-            F.max("last_compaction_seq").alias("last_compaction_seq"),
-            F.count_if(F.col("seq") > F.col("last_compaction_seq")).alias("changes_since"),
-        )
+        .agg(F.count_if(F.col("seq") > F.col("last_compaction_seq")).alias("changes_since"))
+    )
+    return per_partition.join(since, PARTITION_KEY).select(
+        *PARTITION_KEY, "n_compactions", "last_compaction_seq", "changes_since"
     )
 
 
@@ -144,3 +153,140 @@ def file_actions_by_partition(additions_manifest: DataFrame) -> DataFrame:
     return additions_manifest.groupBy(*PARTITION_KEY, "action").agg(
         F.count(F.lit(1)).alias("n_entries"), F.sum("size").alias("bytes")
     )
+
+
+def _signed(col: str) -> Column:
+    return F.when(F.col("kind") == "retract", -F.col(col)).otherwise(F.col(col))
+
+
+def _chunked_fold(effective: DataFrame, boundaries: list[int]) -> DataFrame:
+    """The fold of :func:`partition_assets_history`, scanned in seq chunks.
+
+    Every quantity of the closed form is a running sum, a running minimum, a
+    count or a "value at the latest reset", and each combines across chunks:
+    a chunk is summarised by its totals, its local minima and its last reset,
+    the summaries (at most one per chunk and partition) are scanned per
+    partition, and each row adds its chunk's prefix to its value within the
+    chunk. The within-epoch minimum of the base bytes is a scan that restarts
+    at each reset; across chunks it restarts at each chunk holding a reset,
+    so the chunk minima are scanned per run of chunks between resets.
+    """
+    key = [*PARTITION_KEY, "_chunk"]
+    within = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*PARTITION_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    floorable = F.col("kind") != "retract"
+
+    rows = (
+        effective.select(*PARTITION_KEY, "seq", "kind", "n_files", "n_bytes")
+        .withColumn("_chunk", chunk_of(F.col("seq"), boundaries))
+        .repartition(*key)
+        .checkpoint(eager=True)
+    )
+
+    # Totals: running sum P and running minimum M of P over additions.
+    local = rows.select(
+        "*",
+        F.sum(_signed("n_files")).over(within).alias("pw_n"),
+        F.sum(_signed("n_bytes")).over(within).alias("pw_s"),
+    ).select(
+        "*",
+        F.min(F.when(floorable, F.col("pw_n"))).over(within).alias("mw_n"),
+        F.min(F.when(floorable, F.col("pw_s"))).over(within).alias("mw_s"),
+    )
+    totals = local.groupBy(*key).agg(
+        F.sum(_signed("n_files")).alias("t_n"),
+        F.sum(_signed("n_bytes")).alias("t_s"),
+        F.min(F.when(floorable, F.col("pw_n"))).alias("ml_n"),
+        F.min(F.when(floorable, F.col("pw_s"))).alias("ml_s"),
+    )
+    totals = totals.select(
+        "*",
+        F.coalesce(F.sum("t_n").over(before), F.lit(0)).alias("pp_n"),
+        F.coalesce(F.sum("t_s").over(before), F.lit(0)).alias("pp_s"),
+    ).select(
+        *key, "pp_n", "pp_s",
+        F.min(F.col("pp_n") + F.col("ml_n")).over(before).alias("mp_n"),
+        F.min(F.col("pp_s") + F.col("ml_s")).over(before).alias("mp_s"),
+    )
+
+    def floored(p, pp, mp, mw):
+        total = F.col(pp) + F.col(p)
+        lowest = F.least(F.col(mp), F.col(pp) + F.col(mw))
+        return total - F.least(F.lit(0), F.coalesce(lowest, F.lit(0)))
+
+    compact = F.col("kind") == "compact"
+    counted = local.join(totals, key).select(
+        *key, "seq", "kind", "n_files", "n_bytes",
+        floored("pw_n", "pp_n", "mp_n", "mw_n").alias("file_counts"),
+        floored("pw_s", "pp_s", "mp_s", "mw_s").alias("file_total_size"),
+    )
+    adds_to_base = compact | ((F.col("kind") == "append") & (F.col("file_counts") != 0))
+    counted = counted.select(
+        *key, "seq", "file_counts", "file_total_size",
+        (compact | (F.col("file_counts") == 0)).alias("reset"),
+        F.when(adds_to_base, F.col("n_files")).otherwise(F.lit(0)).alias("base_n"),
+        F.when(adds_to_base, F.col("n_bytes")).otherwise(F.lit(0)).alias("base_s"),
+    ).checkpoint(eager=True)
+
+    # Base: sums since the latest reset, and the floored byte sum.
+    staged = counted.select(
+        "*",
+        F.sum("base_n").over(within).alias("cw_n"),
+        F.sum("base_s").over(within).alias("cw_s"),
+        F.sum(F.col("reset").cast("int")).over(within).alias("lr"),
+    )
+    staged = staged.select(
+        "*",
+        F.last(F.when(F.col("reset"), F.col("cw_n") - F.col("base_n")), ignorenulls=True).over(within).alias("ls_n"),
+        F.last(F.when(F.col("reset"), F.col("cw_s") - F.col("base_s")), ignorenulls=True).over(within).alias("ls_s"),
+        F.min("cw_s").over(
+            Window.partitionBy(*key, "lr").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        ).alias("mseg_s"),
+    )
+    chunks = staged.groupBy(*key).agg(
+        F.sum("base_n").alias("tb_n"),
+        F.sum("base_s").alias("tb_s"),
+        F.max("lr").alias("n_resets"),
+        F.max(F.when(F.col("reset"), F.struct("seq", (F.col("cw_n") - F.col("base_n")).alias("sn"),
+                                                (F.col("cw_s") - F.col("base_s")).alias("ss")))).alias("last_reset"),
+        F.max(F.struct(F.col("lr"), (-F.col("cw_s")).alias("neg"))).alias("after_last"),
+    )
+    chunks = chunks.select(
+        "*",
+        F.coalesce(F.sum("tb_n").over(before), F.lit(0)).alias("ppb_n"),
+        F.coalesce(F.sum("tb_s").over(before), F.lit(0)).alias("ppb_s"),
+        F.sum((F.col("n_resets") > 0).cast("int")).over(
+            Window.partitionBy(*PARTITION_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+        ).alias("seg"),
+    ).select(
+        "*",
+        (F.col("ppb_n") + F.col("last_reset.sn")).alias("start_n_here"),
+        (F.col("ppb_s") + F.col("last_reset.ss")).alias("start_s_here"),
+        (F.col("ppb_s") - F.col("after_last.neg")).alias("a_global"),
+    ).select(
+        "*",
+        F.min("a_global").over(
+            Window.partitionBy(*PARTITION_KEY, "seg").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+        ).alias("segmin"),
+    )
+    prefix = chunks.select(
+        *key, "ppb_n", "ppb_s",
+        F.coalesce(F.last("start_n_here", ignorenulls=True).over(before), F.lit(0)).alias("start_n_before"),
+        F.coalesce(F.last("start_s_here", ignorenulls=True).over(before), F.lit(0)).alias("start_s_before"),
+        F.lag("segmin").over(Window.partitionBy(*PARTITION_KEY).orderBy("_chunk")).alias("carry"),
+    )
+    joined = staged.join(prefix, key)
+    in_chunk_reset = F.col("lr") > 0
+    start_n = F.when(in_chunk_reset, F.col("ppb_n") + F.col("ls_n")).otherwise(F.col("start_n_before"))
+    start_s = F.when(in_chunk_reset, F.col("ppb_s") + F.col("ls_s")).otherwise(F.col("start_s_before"))
+    lowest = F.when(in_chunk_reset, F.col("ppb_s") + F.col("mseg_s")).otherwise(
+        F.least(F.col("carry"), F.col("ppb_s") + F.col("mseg_s"))
+    )
+    q = F.col("ppb_s") + F.col("cw_s") - start_s
+    return joined.select(
+        *PARTITION_KEY, "seq",
+        F.col("file_counts").cast("bigint").alias("file_counts"),
+        F.col("file_total_size").cast("bigint").alias("file_total_size"),
+        (F.col("ppb_n") + F.col("cw_n") - start_n).cast("bigint").alias("file_base_count"),
+        (q - F.least(F.lit(0), lowest - start_s)).cast("bigint").alias("file_base_size"),
+    )

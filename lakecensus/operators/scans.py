@@ -41,37 +41,69 @@ def chunk_of(seq: Column, boundaries: list[int]) -> Column:
 
 def running_by_key(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     boundaries: list[int],
-    sums: list[str],
-    lasts: list[str],
+    sums: list[str] = (),
+    lasts: list[str] = (),
+    mins: list[str] = (),
+    descending: bool = False,
 ) -> DataFrame:
     """Adds, per ``key`` in ``seq`` order and including the current row:
-    ``run_<c>`` running sum of each column in ``sums`` and ``last_<c>``
-    last non-null value of each column in ``lasts``.
+    ``run_<c>`` running sum of each column in ``sums``, ``last_<c>`` last
+    non-null value of each column in ``lasts``, and ``min_<c>`` running
+    minimum of each column in ``mins``. ``descending`` scans from the
+    highest seq down.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     # The rows, partitioned by (key, chunk), are written once to the
     # checkpoint folder: the chunk summaries, the join with their prefixes
     # and the window within each chunk all read that partitioning, so the
     # input is computed once and the big side never shuffles again.
     chunked = (
-        df.withColumn("_chunk", chunk_of(F.col("seq"), boundaries)).repartition(key, "_chunk").checkpoint(eager=True)
+        df.withColumn("_chunk", chunk_of(F.col("seq"), boundaries)).repartition(*keys, "_chunk").checkpoint(eager=True)
     )
-    summary = chunked.groupBy(key, "_chunk").agg(
+    order = F.col("seq").desc() if descending else F.col("seq")
+    chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk")
+    summary = chunked.groupBy(*keys, "_chunk").agg(
         *[F.sum(c).alias(f"_s_{c}") for c in sums],
-        *[F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("seq"), F.col(c).alias("v")))).alias(f"_l_{c}")
+        *[(F.min if descending else F.max)(
+            F.when(F.col(c).isNotNull(), F.struct(F.col("seq"), F.col(c).alias("v")))).alias(f"_l_{c}")
           for c in lasts],
+        *[F.min(c).alias(f"_m_{c}") for c in mins],
     )
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
-        key, "_chunk",
+        *keys, "_chunk",
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_p_{c}") for c in sums],
-        *[F.last(F.col(f"_l_{c}.v"), ignorenulls=True).over(before).alias(f"_p_{c}") for c in lasts],
+        *[F.last(F.col(f"_l_{c}.v"), ignorenulls=True).over(before).alias(f"_pl_{c}") for c in lasts],
+        *[F.min(f"_m_{c}").over(before).alias(f"_pm_{c}") for c in mins],
     )
-    within = Window.partitionBy(key, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    joined = chunked.join(prefix, [key, "_chunk"])
+    within = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = chunked.join(prefix, [*keys, "_chunk"])
     return joined.select(
         *df.columns,
         *[(F.col(f"_p_{c}") + F.sum(c).over(within)).alias(f"run_{c}") for c in sums],
-        *[F.coalesce(F.last(c, ignorenulls=True).over(within), F.col(f"_p_{c}")).alias(f"last_{c}") for c in lasts],
+        *[F.coalesce(F.last(c, ignorenulls=True).over(within), F.col(f"_pl_{c}")).alias(f"last_{c}") for c in lasts],
+        *[F.least(F.col(f"_pm_{c}"), F.min(c).over(within)).alias(f"min_{c}") for c in mins],
+    )
+
+
+def previous_by_key(df: DataFrame, key: list[str], boundaries: list[int], cols: list[str]) -> DataFrame:
+    """Adds ``prev_<c>``: the value of ``c`` on the key's previous row in seq order.
+
+    Within a chunk it is the preceding row's value; for a chunk's first row
+    it is the last row of the nearest earlier chunk of the key. Columns must
+    not be null on rows (a null reads as "no previous row").
+    """
+    chunked = (
+        df.withColumn("_chunk", chunk_of(F.col("seq"), boundaries)).repartition(*key, "_chunk").checkpoint(eager=True)
+    )
+    last_rows = chunked.groupBy(*key, "_chunk").agg(F.max(F.struct("seq", *cols)).alias("_last"))
+    before = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = last_rows.select(*key, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_prev"))
+    ordered = Window.partitionBy(*key, "_chunk").orderBy("seq")
+    joined = chunked.join(prefix, [*key, "_chunk"])
+    return joined.select(
+        *df.columns,
+        *[F.coalesce(F.lag(c).over(ordered), F.col(f"_prev.{c}")).alias(f"prev_{c}") for c in cols],
     )

@@ -14,21 +14,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecensus.operators.partitions import MEASURES, PARTITION_KEY
-from lakecensus.operators.scans import running_by_key
+from lakecensus.operators.scans import previous_by_key, running_by_key
 from lakecensus.schemas import TABLE_ATTRIBUTES, TABLE_NUMBERS
 
 ATTRIBUTE_FIELDS = ["table_name", "namespace", "domain", "creator"]
 
 
-def _partition_deltas(history: DataFrame) -> DataFrame:
+def _partition_deltas(history: DataFrame, boundaries: list[int] | None = None) -> DataFrame:
     """Each partition change as its difference from the partition's previous row."""
-    previous = Window.partitionBy(*PARTITION_KEY).orderBy("seq")
     live = (F.col("file_counts") != 0).cast("bigint")
     staged = history.select(*PARTITION_KEY, "seq", *MEASURES, live.alias("live"))
-    deltas = [(F.col("live") - F.lag("live", 1, 0).over(previous)).alias("d_partition_counts")] + [
-        (F.col(m) - F.lag(m, 1, 0).over(previous)).alias(f"d_{m}") for m in MEASURES
-    ]
-    return staged.select("table_id", "seq", *deltas)
+    cols = ["live", *MEASURES]
+    if boundaries:
+        with_prev = previous_by_key(staged, PARTITION_KEY, boundaries, cols)
+    else:
+        previous = Window.partitionBy(*PARTITION_KEY).orderBy("seq")
+        with_prev = staged.select("*", *[F.lag(c).over(previous).alias(f"prev_{c}") for c in cols])
+    names = {"live": "d_partition_counts", **{m: f"d_{m}" for m in MEASURES}}
+    return with_prev.select(
+        "table_id", "seq",
+        *[(F.col(c) - F.coalesce(F.col(f"prev_{c}"), F.lit(0))).alias(names[c]) for c in cols],
+    )
 
 
 def table_timeline(history: DataFrame, table_changes: DataFrame, boundaries: list[int] | None = None) -> DataFrame:
@@ -41,7 +47,7 @@ def table_timeline(history: DataFrame, table_changes: DataFrame, boundaries: lis
     rows are scanned in chunks so a hot table spreads over many tasks.
     """
     zero = F.lit(0).cast("bigint")
-    numbers = _partition_deltas(history).select(
+    numbers = _partition_deltas(history, boundaries).select(
         "table_id", "seq", F.lit(True).alias("is_number"),
         F.lit(None).cast("struct<table_name:string,namespace:string,domain:string,creator:string>").alias("attrs"),
         F.lit(1).cast("bigint").alias("n_numbers"),

@@ -218,7 +218,7 @@ def late_change_report(spark: SparkSession, location: str) -> DataFrame:
     landed = p.changes.filter(
         (F.col("source") == "feed") & F.col("in_log") & F.col("table_id").isNotNull()
     ).select("seq", "table_id", "relation", "landed_at")
-    return reports.late_change_report(landed)
+    return reports.late_change_report(landed, p.seq_boundaries)
 
 
 def _additions_once(p: AssetPipeline) -> DataFrame:

@@ -136,7 +136,7 @@ class AssetPipeline:
     # -- partitions ------------------------------------------------------
     @cached_property
     def partition_history(self) -> DataFrame:
-        return partitions.partition_assets_history(self.effective)
+        return partitions.partition_assets_history(self.effective, self.seq_boundaries)
 
     @cached_property
     def partition_assets(self) -> DataFrame:
