@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecensus.operators.scans import previous_by_key, running_by_key
 from lakecensus.schemas import GROUP_NUMBERS, LEVELS, TABLE_NUMBERS
 
 # Contribution columns and the group report columns they sum into.
@@ -102,27 +103,44 @@ def group_assets_current_owner(tables: DataFrame, level: str) -> DataFrame:
     )
 
 
-def group_assets_history(history: DataFrame) -> DataFrame:
+def group_assets_history(history: DataFrame, boundaries: list[int] | None = None) -> DataFrame:
     """A group's six numbers after each described-table update under it.
 
     Each (level, group, table) row becomes its difference from the previous
     row of that table under the group, the active flag included; a running
-    sum per group then gives the group's numbers at every seq.
+    sum per group then gives the group's numbers at every seq. With
+    ``boundaries`` every scan runs in seq chunks, so a group holding most
+    tables, or a table holding most changes, spreads over many tasks.
     """
-    member = Window.partitionBy("level", "group_value", "table_id").orderBy("seq")
-    member_running = member.rowsBetween(Window.unboundedPreceding, 0)
+    member_key = ["level", "group_value", "table_id"]
     state = F.when(_enters(), F.lit(1)).when(_leaves(), F.lit(0))
-    staged = by_level(history).select(
-        "level", "group_value", "table_id", "seq", *TABLE_NUMBERS,
-        F.coalesce(F.last(state, ignorenulls=True).over(member_running), F.lit(0)).alias("active"),
-    )
-    deltas = staged.select(
+    rows = by_level(history).select(*member_key, "seq", *TABLE_NUMBERS, state.alias("state"))
+    cols = ["active", *TABLE_NUMBERS]
+    if boundaries:
+        flagged = running_by_key(rows, member_key, boundaries, lasts=["state"])
+        flagged = flagged.select(*member_key, "seq", *TABLE_NUMBERS,
+                                 F.coalesce(F.col("last_state"), F.lit(0)).alias("active"))
+        with_prev = previous_by_key(flagged, member_key, boundaries, cols)
+    else:
+        member = Window.partitionBy(*member_key).orderBy("seq")
+        flagged = rows.select(
+            *member_key, "seq", *TABLE_NUMBERS,
+            F.coalesce(F.last("state", ignorenulls=True).over(member.rowsBetween(Window.unboundedPreceding, 0)),
+                       F.lit(0)).alias("active"),
+        )
+        with_prev = flagged.select("*", *[F.lag(c).over(member).alias(f"prev_{c}") for c in cols])
+    deltas = with_prev.select(
         "level", "group_value", "seq",
-        *[(F.col(c) - F.lag(c, 1, 0).over(member)).alias(f"d_{c}") for c in ["active", *TABLE_NUMBERS]],
+        *[(F.col(c) - F.coalesce(F.col(f"prev_{c}"), F.lit(0))).alias(f"d_{c}") for c in cols],
     )
-    running = Window.partitionBy("level", "group_value").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return deltas.select(
+    sums = [f"d_{c}" for c in cols]
+    if boundaries:
+        scanned = running_by_key(deltas, ["level", "group_value"], boundaries, sums=sums)
+    else:
+        running = Window.partitionBy("level", "group_value").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        scanned = deltas.select("*", *[F.sum(c).over(running).alias(f"run_{c}") for c in sums])
+    return scanned.select(
         "level", "group_value", "seq",
-        F.sum("d_active").over(running).cast("bigint").alias("table_counts"),
-        *[F.sum(f"d_{src}").over(running).cast("bigint").alias(dst) for src, dst in CONTRIBUTION_COLUMNS.items()],
+        F.col("run_d_active").cast("bigint").alias("table_counts"),
+        *[F.col(f"run_d_{src}").cast("bigint").alias(dst) for src, dst in CONTRIBUTION_COLUMNS.items()],
     )

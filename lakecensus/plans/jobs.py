@@ -265,7 +265,8 @@ def group_assets_all_levels(spark: SparkSession, location: str) -> DataFrame:
 
 def group_assets_history(spark: SparkSession, location: str) -> DataFrame:
     """A group's six numbers after each described-table update under it."""
-    return groups.group_assets_history(_pipeline(spark, location).table_assets_history)
+    p = _pipeline(spark, location)
+    return groups.group_assets_history(p.table_assets_history, p.seq_boundaries)
 
 
 def namespace_assets_current_owner(spark: SparkSession, location: str) -> DataFrame:

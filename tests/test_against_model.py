@@ -144,3 +144,13 @@ def test_group_history_ends_at_rollup(spark, location, model):
         {k: tuple(v) for k, v in model.rollups.items()}
     expected = sum(1 for r in model.described for lv in LEVELS if r[lv] is not None)
     assert len(hist) == expected
+
+
+def test_group_history_matches_plain_window(spark, location):
+    from lakecensus.operators import groups
+    from lakecensus.plans.pipeline import AssetPipeline, load_inputs
+
+    p = AssetPipeline(load_inputs(spark, location))
+    plain = rows(groups.group_assets_history(p.table_assets_history))
+    chunked = rows(groups.group_assets_history(p.table_assets_history, p.seq_boundaries))
+    same(chunked, plain)
