@@ -17,18 +17,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def seq_boundaries(seqs: DataFrame, chunks: int) -> list[int]:
-    """``chunks - 1`` approximate quantiles of the ``seq`` column.
+# Rows a chunk should hold before cutting a key's scan into chunks pays:
+# below this, one task sorts a whole key comfortably.
+ROWS_PER_CHUNK = 2_000_000
 
-    One aggregate whose result (at most ``chunks`` numbers) reaches the
-    driver; the quantile sketch combines map-side.
+
+def seq_boundaries(seqs: DataFrame, max_chunks: int, rows_per_chunk: int = ROWS_PER_CHUNK) -> list[int]:
+    """Cut points of the ``seq`` column into at most ``max_chunks`` chunks.
+
+    The number of chunks grows with the number of rows (one per
+    ``rows_per_chunk``), so a small log is scanned per key as one piece and
+    a large one in chunks of about equal size. One aggregate (a row count
+    and a quantile sketch, both combining map-side) reaches the driver with
+    at most ``max_chunks`` numbers.
     """
+    if max_chunks <= 1:
+        return []
+    probs = [i / max_chunks for i in range(1, max_chunks)]
+    row = seqs.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("seq", probs, 10_000).alias("q")).first()
+    if row is None or not row["n"] or row["q"] is None:
+        return []
+    chunks = min(max_chunks, -(-row["n"] // rows_per_chunk))
     if chunks <= 1:
         return []
-    probs = [i / chunks for i in range(1, chunks)]
-    row = seqs.agg(F.percentile_approx("seq", probs, 10_000).alias("q")).first()
-    values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted(set(int(v) for v in values))
+    step = max_chunks / chunks
+    picked = [row["q"][round(step * i) - 1] for i in range(1, chunks)]
+    return sorted(set(int(v) for v in picked))
 
 
 def chunk_of(seq: Column, boundaries: list[int]) -> Column:

@@ -70,8 +70,14 @@ class AssetPipeline:
     caller keeps its own change history, as the incremental jobs do.
     """
 
-    def __init__(self, inputs: CatalogInputs | None = None, typed_changes: DataFrame | None = None):
+    def __init__(
+        self,
+        inputs: CatalogInputs | None = None,
+        typed_changes: DataFrame | None = None,
+        rows_per_chunk: int = scans.ROWS_PER_CHUNK,
+    ):
         self.inputs = inputs
+        self.rows_per_chunk = rows_per_chunk
         if typed_changes is not None:
             self.__dict__["changes"] = typed_changes
 
@@ -151,7 +157,7 @@ class AssetPipeline:
     def seq_boundaries(self) -> list[int]:
         """Quantiles of seq over the change log, to cut per-key scans into chunks."""
         chunks = int(self.changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return scans.seq_boundaries(self.changes.select("seq"), chunks)
+        return scans.seq_boundaries(self.changes.select("seq"), chunks, self.rows_per_chunk)
 
     @cached_property
     def timeline(self) -> DataFrame:

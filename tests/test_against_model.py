@@ -150,7 +150,27 @@ def test_group_history_matches_plain_window(spark, location):
     from lakecensus.operators import groups
     from lakecensus.plans.pipeline import AssetPipeline, load_inputs
 
+    from lakecensus.operators.scans import seq_boundaries
+
     p = AssetPipeline(load_inputs(spark, location))
+    bounds = seq_boundaries(p.changes.select("seq"), 8, rows_per_chunk=50)
+    assert len(bounds) >= 4
     plain = rows(groups.group_assets_history(p.table_assets_history))
-    chunked = rows(groups.group_assets_history(p.table_assets_history, p.seq_boundaries))
+    chunked = rows(groups.group_assets_history(p.table_assets_history, bounds))
     same(chunked, plain)
+
+
+def test_chunked_pipeline_matches_model(spark, location, model):
+    """Every per-key scan cut into chunks, as on a large log."""
+    from lakecensus.operators import reports
+    from lakecensus.plans.pipeline import AssetPipeline, load_inputs
+
+    p = AssetPipeline(load_inputs(spark, location), rows_per_chunk=40)
+    assert len(p.seq_boundaries) >= 3
+    cols = ["table_id", "partition_desc", "seq", "file_counts", "file_total_size", "file_base_count", "file_base_size"]
+    same(rows(p.partition_history, cols), [tuple(h[c] for c in cols) for h in model.partition_history])
+    cols = ["table_id", "seq", "table_name", "namespace", "domain", "creator", *NUMBERS]
+    same(rows(p.table_assets_history, cols), [tuple(t[c] for c in cols) for t in model.described])
+    landed = p.changes.filter("source = 'feed' AND in_log AND table_id IS NOT NULL").select(
+        "seq", "table_id", "relation", "landed_at")
+    same(rows(reports.late_change_report(landed, p.seq_boundaries)), rows(reports.late_change_report(landed)))

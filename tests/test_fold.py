@@ -54,6 +54,6 @@ def test_chunked_fold_matches_step_fold(spark, seed, max_files):
     plain = sorted(tuple(r) for r in partition_assets_history(df).collect())
     assert plain == expected
     for chunks in (3, 16, 64):
-        bounds = seq_boundaries(df, chunks)
+        bounds = seq_boundaries(df, chunks, rows_per_chunk=10)
         got = sorted(tuple(r) for r in partition_assets_history(df, bounds).collect())
         assert got == expected

@@ -19,7 +19,7 @@ def test_chunked_running_totals_match_window(spark):
         rows.append((key, seq, rng.randrange(-5, 9), label))
     rows.append(("solo", 5, None, None))  # a key whose only row has no values
     df = spark.createDataFrame(rows, "key string, seq long, v long, label string")
-    bounds = seq_boundaries(df, 16)
+    bounds = seq_boundaries(df, 16, rows_per_chunk=100)
     assert len(bounds) >= 10
     got = running_by_key(df, "key", bounds, ["v"], ["label"])
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
