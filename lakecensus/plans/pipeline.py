@@ -56,7 +56,9 @@ def load_inputs(spark: SparkSession, location: str) -> CatalogInputs:
     """Reads the catalog tables under ``location`` with their declared schemas."""
     return CatalogInputs(
         feed=catalog.spread(catalog.read_table(spark, location, "change_feed", schemas.CHANGE_FEED)),
-        commit_snapshot=catalog.spread(catalog.read_table(spark, location, "commit_snapshot", schemas.COMMIT_SNAPSHOT)),
+        commit_snapshot=catalog.spread(
+            catalog.read_table(spark, location, "commit_snapshot", schemas.COMMIT_SNAPSHOT), by="seq"
+        ),
         table_info_snapshot=catalog.read_table(spark, location, "table_info_snapshot", schemas.TABLE_INFO_SNAPSHOT),
         marks=catalog.snapshot_marks(spark, location),
     )

@@ -32,15 +32,19 @@ def read_table(spark: SparkSession, location: str, name: str, schema) -> DataFra
     return spark.read.schema(schema).parquet(f"{location}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     """Spreads a scan over all cores when its files give fewer splits than that.
 
     A table stored as a few large row groups scans in a few tasks, and the
     per-record parsing that follows would run in those tasks alone. Many
     files or row groups already split finely and are left as they are.
+    With ``by``, the splits are ranges of that column (as a partitioned
+    database read would make them), else rows are dealt round-robin.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartitionByRange(cores, by) if by else df.repartition(cores)
 
 
 def read_jdbc_snapshot(spark: SparkSession, splits: JdbcSplits, schema) -> DataFrame:
