@@ -38,6 +38,13 @@ def upsert_table_assets(prior: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def upsert_group_assets(prior: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
-    """All new rows, plus prior rows whose key has no new row."""
-    cols = [key, *GROUP_NUMBERS]
-    return prior.select(*cols).join(new_rows.select(key), key, "left_anti").unionByName(new_rows.select(*cols))
+    """All new rows, plus prior rows whose key has no new row.
+
+    One full outer join on the key, so the new rows are computed once.
+    """
+    old = prior.select(key, *[F.col(c).alias(f"old_{c}") for c in GROUP_NUMBERS])
+    new = new_rows.select(key, *GROUP_NUMBERS, F.lit(True).alias("fresh"))
+    fresh = F.col("fresh").isNotNull()
+    return old.join(new, key, "full").select(
+        key, *[F.when(fresh, F.col(c)).otherwise(F.col(f"old_{c}")).alias(c) for c in GROUP_NUMBERS]
+    )
