@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lakecensus import schemas
 from lakecensus.operators import changes, groups, partitions, reports, tables, upserts
 from lakecensus.plans.pipeline import AssetPipeline, CatalogInputs, load_inputs
+from lakecensus.session import new_work_dir
+from lakecensus.sinks import reports as sink
 from lakecensus.sources import catalog
 
 
@@ -70,8 +72,15 @@ def merge_snapshot_and_feed(spark: SparkSession, location: str) -> DataFrame:
 
 
 def reject_changes(spark: SparkSession, location: str) -> DataFrame:
-    """Every change the jobs cannot apply, with the first reason that applies."""
-    return changes.reject_changes(_pipeline(spark, location).checked).select("source", "seq", "relation", "reason")
+    """Every change the jobs cannot apply, with the first reason that applies.
+
+    The rejected changes are written with their original record to a
+    quarantine folder under the checkpoint root; the result is read back
+    from it.
+    """
+    folder = f"{new_work_dir(spark, 'quarantine')}/rejected_changes"
+    sink.write_quarantine(changes.reject_changes(_pipeline(spark, location).checked), folder)
+    return spark.read.parquet(folder).select("source", "seq", "relation", "reason")
 
 
 def project_table_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -329,15 +338,27 @@ def table_assets_delta(spark: SparkSession, location: str) -> DataFrame:
 
 # -- upserted reports -----------------------------------------------------
 
-def upsert_table_assets(spark: SparkSession, location: str) -> DataFrame:
-    """The table report upserted onto the prior one."""
+def _written(spark: SparkSession, level: str, report: DataFrame) -> DataFrame:
+    """Writes one upserted report under its table name and reads it back."""
+    path = f"{new_work_dir(spark, 'reports')}/{schemas.REPORT_TABLES[level]}"
+    sink.write_report(report, path)
+    return spark.read.parquet(path)
+
+
+def upserted_table_assets(spark: SparkSession, location: str) -> DataFrame:
+    """The table report upserted onto the prior one, not yet written."""
     p = _pipeline(spark, location)
     return upserts.upsert_table_assets(_prior(spark, location, "table"), upserts.new_table_rows(p.table_assets_history))
 
 
+def upsert_table_assets(spark: SparkSession, location: str) -> DataFrame:
+    """The table report upserted onto the prior one, written as table_level_assets."""
+    return _written(spark, "table", upserted_table_assets(spark, location))
+
+
 def _upsert_group(spark: SparkSession, location: str, level: str) -> DataFrame:
     new = _pipeline(spark, location).group_assets(level)
-    return upserts.upsert_group_assets(_prior(spark, location, level), new, level)
+    return _written(spark, level, upserts.upsert_group_assets(_prior(spark, location, level), new, level))
 
 
 def upsert_namespace_assets(spark: SparkSession, location: str) -> DataFrame:
@@ -357,4 +378,4 @@ def upsert_user_assets(spark: SparkSession, location: str) -> DataFrame:
 
 def changed_report_rows(spark: SparkSession, location: str) -> DataFrame:
     """Table report rows a delivery must send: new or changed numbers."""
-    return reports.changed_report_rows(upsert_table_assets(spark, location), _prior(spark, location, "table"))
+    return reports.changed_report_rows(upserted_table_assets(spark, location), _prior(spark, location, "table"))

@@ -42,3 +42,16 @@ def test_incremental_refresh_matches_full_run(spark, location, model, where):
 def test_rerun_is_idempotent(spark, location):
     first = long_rows(batch.catalog_asset_reports_batch(spark, location))
     assert long_rows(batch.catalog_asset_reports_batch(spark, location)) == first
+
+
+def test_upserted_reports_match_model(spark, location, model):
+    from lakecensus.plans import jobs
+
+    expected = expected_reports(model)
+    table = {("table", r[0], r[1], r[4], r[2], r[3], None, *r[5:]) for r in
+             (tuple(x) for x in jobs.upsert_table_assets(spark, location).collect())}
+    assert table == {r for r in expected if r[0] == "table"}
+    for level, job in (("namespace", jobs.upsert_namespace_assets), ("domain", jobs.upsert_domain_assets),
+                       ("creator", jobs.upsert_user_assets)):
+        got = {(level, r[0], None, None, None, None, *r[1:]) for r in (tuple(x) for x in job(spark, location).collect())}
+        assert got == {r for r in expected if r[0] == level}
