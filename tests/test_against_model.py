@@ -11,7 +11,10 @@ from collections import Counter
 
 import pytest
 
+from lakecensus.operators import groups, reports
+from lakecensus.operators.scans import seq_boundaries
 from lakecensus.plans import jobs
+from lakecensus.plans.pipeline import AssetPipeline, load_inputs
 from tests.model import LEVELS, NUMBERS, Model, decode_entry
 
 _models: dict[str, Model] = {}
@@ -147,11 +150,6 @@ def test_group_history_ends_at_rollup(spark, location, model):
 
 
 def test_group_history_matches_plain_window(spark, location):
-    from lakecensus.operators import groups
-    from lakecensus.plans.pipeline import AssetPipeline, load_inputs
-
-    from lakecensus.operators.scans import seq_boundaries
-
     p = AssetPipeline(load_inputs(spark, location))
     bounds = seq_boundaries(p.changes.select("seq"), 8, rows_per_chunk=50)
     assert len(bounds) >= 4
@@ -162,9 +160,6 @@ def test_group_history_matches_plain_window(spark, location):
 
 def test_chunked_pipeline_matches_model(spark, location, model):
     """Every per-key scan cut into chunks, as on a large log."""
-    from lakecensus.operators import reports
-    from lakecensus.plans.pipeline import AssetPipeline, load_inputs
-
     p = AssetPipeline(load_inputs(spark, location), rows_per_chunk=40)
     assert len(p.seq_boundaries) >= 3
     cols = ["table_id", "partition_desc", "seq", "file_counts", "file_total_size", "file_base_count", "file_base_size"]
