@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lakecensus.plans import jobs
-from tests.model import LEVELS, Model
+from tests.model import LEVELS, Model, decode_entry
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,47 @@ def test_current_owner_rollup(spark, location, model):
             a[i + 1] += t[k]
     expected = Counter((ns, *v) for ns, v in acc.items())
     assert rows(jobs.namespace_assets_current_owner(spark, location)) == expected
+
+
+def _additions(model):
+    kinds = {e["seq"]: e["kind"] for e in model.effective}
+    out = []
+    for c in model.commit_changes:
+        if kinds.get(c["seq"]) in ("append", "compact"):
+            for e in c["file_ops"]:
+                out.append((c["table_id"], decode_entry(e)))
+    return out
+
+
+def test_distinct_paths_within_bounds(spark, location, model):
+    paths, entries = defaultdict(set), Counter()
+    for table_id, (path, _action, _size) in _additions(model):
+        paths[table_id].add(path)
+        entries[table_id] += 1
+    got = {r["table_id"]: (r["n_entries"], r["approx_paths"])
+           for r in jobs.approx_distinct_files_per_table(spark, location).collect()}
+    assert set(got) == set(paths)
+    for t, exact in paths.items():
+        assert got[t][0] == entries[t]
+        if len(exact) < 100:
+            assert got[t][1] == len(exact)
+        else:
+            assert abs(got[t][1] - len(exact)) <= 0.05 * len(exact)
+
+
+def test_size_quantiles_within_rank_error(spark, location, model):
+    sizes = defaultdict(list)
+    for table_id, (_path, _action, size) in _additions(model):
+        owner = model.table_assets.get(table_id)
+        if owner is not None and owner["namespace"] is not None:
+            sizes[owner["namespace"]].append(size)
+    got = {r["namespace"]: r for r in jobs.approx_file_size_quantiles(spark, location).collect()}
+    assert set(got) == set(sizes)
+    for ns, values in sizes.items():
+        values.sort()
+        n = len(values)
+        assert got[ns]["n_files"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = -(-q * n // 1)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[ns][col]]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
