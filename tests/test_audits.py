@@ -130,3 +130,39 @@ def test_size_quantiles_within_rank_error(spark, location, model):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, v in enumerate(values) if v == got[ns][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_registration_audits(spark, location, model):
+    registered = {a["table_id"] for a in model.table_changes}
+    with_commits = defaultdict(list)
+    for e in model.effective:
+        with_commits[e["table_id"]].append(e)
+    expected = Counter()
+    for t, es in with_commits.items():
+        if t not in registered:
+            n = model.table_numbers[t]
+            expected[(t, len({e["partition_desc"] for e in es if e["partition_desc"] is not None}), len(es),
+                      n["file_counts"], n["file_total_size"])] += 1
+    assert rows(jobs.unregistered_table_commits(spark, location)) == expected
+    expected = Counter()
+    for t, a in model.last_attr.items():
+        if t not in with_commits:
+            expected[(t, a["table_name"], a["namespace"], a["op"] == "delete")] += 1
+    assert rows(jobs.tables_without_commits(spark, location)) == expected
+
+
+def test_commit_kinds_by_table(spark, location, model):
+    kinds = {e["seq"]: e["kind"] for e in model.effective}
+    per = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for c in model.commit_changes:
+        if c["table_id"] is None:
+            continue
+        slot = per[c["table_id"]]
+        if c["reason"] is not None:
+            slot[4] += 1
+        elif not c["committed"]:
+            slot[3] += 1
+        else:
+            slot[("append", "compact", "retract").index(kinds[c["seq"]])] += 1
+    expected = Counter((t, *v) for t, v in per.items())
+    assert rows(jobs.commit_change_kinds_by_table(spark, location)) == expected
