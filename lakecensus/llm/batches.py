@@ -10,6 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+# Rows worked on at once: an Arrow batch may hold far more text than its results should add to.
+ROWS_AT_ONCE = 1000
+
+
 def with_computed(df: DataFrame, inputs: Sequence[str], schema: str, start: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """``df`` with the columns of ``schema`` computed from the columns ``inputs``.
 
@@ -26,9 +30,7 @@ def with_computed(df: DataFrame, inputs: Sequence[str], schema: str, start: Call
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             values = compute(*[batch.column(i).to_pylist() for i in range(len(inputs))])
             made = [pa.array(v, type=f.type) for v, f in zip(values, wanted)]
             yield pa.RecordBatch.from_arrays(batch.columns[len(inputs):] + made, names=out.names)

@@ -55,9 +55,7 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Encodes and decodes the texts; checksums of both stand for them."""
-    tokenizer = _tokenizer("byte_bpe_50k.json")
-    decoded = trie_bpe.decode_ids(trie_bpe.encode_texts(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    return decoded.select(
+    return trie_bpe.encode_and_decode(docs.select("doc_id", "text"), _tokenizer("byte_bpe_50k.json")).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

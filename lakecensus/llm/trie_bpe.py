@@ -45,7 +45,7 @@ class TrieBpe:
 
     _shared: dict[str, "TrieBpe"] = {}
 
-    def __init__(self, definition: str, max_words: int = 500_000):
+    def __init__(self, definition: str, max_words: int = 400_000):
         rules = json.loads(definition)
         letters = byte_letters()
         spelled = {t: bytes(map(letters.__getitem__, t)) for t in rules["model"]["vocab"]}
@@ -103,7 +103,7 @@ class TrieBpe:
             new = {text: WORDS.findall(text)}
             pieces = [text]
         if len(self.words) > self.max_words or len(self.pieces) > self.max_words:
-            self.words, self.pieces = {}, {}
+            self.words, self.pieces, self.follows = {}, {}, {}
             return self._encode(text)
         self._learn({w for words in new.values() for w in words if w not in self.words})
         own = {p: b"".join(map(self.words.__getitem__, words)) for p, words in new.items()}
@@ -196,3 +196,19 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str =
         return lambda rows: ([decoder.decode(r or b"") for r in rows],)
 
     return with_computed(df, [ids], f"{text} string", start)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``decode_ids(encode_texts(docs))`` in one pass, so that a task needs one copy of the vocabulary."""
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+
+    def start():
+        coder = TrieBpe.shared(definition)
+
+        def both(texts: list[str | None]) -> tuple[list[bytes], list[str]]:
+            encoded = coder.encode(t or "" for t in texts)
+            return encoded, list(map(coder.decode, encoded))
+
+        return both
+
+    return with_computed(docs, [text], f"{ids} binary, {decoded} string", start)
