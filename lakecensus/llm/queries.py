@@ -42,10 +42,10 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 def document_token_files(spark: SparkSession, location: str) -> DataFrame:
     """Where does each document lie in the corpus's token files? One row per document, read back from the files."""
     folder = new_work_dir(spark, "tokens")
-    manifest = token_files.write_token_files(
-        _table(spark, location, "documents"), folder, _tokenizer("word_bpe_49k.json"), END_OF_DOCUMENT
-    )
-    return token_files.read_document_index(spark, folder, [shard for shard, _, _ in manifest])
+    tokenizer = _tokenizer("word_bpe_49k.json")
+    manifest = token_files.write_token_files(_table(spark, location, "documents"), folder, tokenizer, END_OF_DOCUMENT)
+    shards = [shard for shard, _, _ in manifest]
+    return token_files.read_document_index(spark, folder, shards, token_files.id_type(tokenizer))
 
 
 def encoded_documents(spark: SparkSession, location: str) -> DataFrame:

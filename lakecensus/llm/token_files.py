@@ -2,7 +2,8 @@
 
 A data set is a folder of shards in ascending document order. Shard ``i`` has
 
-* ``tokens-i.bin``: the token ids of its documents, little-endian unsigned 32-bit;
+* ``tokens-i.bin``: the token ids of its documents, little-endian unsigned integers of
+  16 bits, or of 32 bits for vocabularies of more than 65,536 tokens;
 * ``offsets-i.bin``: where each document starts in it and where the last ends, unsigned 64-bit;
 * ``keys-i.bin``: the documents' ids, signed 64-bit (the smallest value stands for null);
 
@@ -24,6 +25,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lakecensus.llm.word_ids import WordIds
 
@@ -31,6 +33,11 @@ NULL_KEY = np.iinfo(np.int64).min
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+def id_type(tokenizer_file: str) -> str:
+    """The narrowest type that holds every id of the tokenizer."""
+    return "<u2" if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> list[tuple[int, int, int]]:
     """Encodes ``docs (doc_id, text)`` into ``folder`` and returns ``(shard, documents, ids)`` per shard.
 
@@ -41,7 +48,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     repeated attempt replaces them as a whole.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition, width = Path(tokenizer_file).read_text(encoding="utf-8"), id_type(tokenizer_file)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,7 +63,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 for i, text in enumerate(batch["text"]):
                     ids = words.encode(text or "") + end
                     sizes[i] = len(ids) // 4
-                    out.write(ids)
+                    out.write(np.frombuffer(ids, "<u4").astype(width).tobytes())
                 lengths.append(sizes)
         offsets = np.cumsum(np.concatenate(lengths), dtype=np.uint64)
         if len(offsets) == 1:
@@ -95,21 +102,24 @@ def map_file(folder: str, name: str, dtype: str) -> np.ndarray:
         return np.frombuffer(file.read(), dtype)
 
 
-def read_document_index(spark: SparkSession, folder: str, shards: list[int]) -> DataFrame:
-    """Per document of the files: its id, place in the corpus, length and a checksum of its ids."""
+def read_document_index(spark: SparkSession, folder: str, shards: list[int], width: str) -> DataFrame:
+    """Per document of the files: its id, place in the corpus, length and a checksum of its ids.
+
+    ``width`` is the files' ``id_type``; the checksum is that of the ids as 32-bit integers.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bases = map_file(folder, "bases.bin", "<u8")
         for batch in batches:
             for shard in batch["shard"]:
                 offsets = map_file(folder, f"offsets-{shard:06d}.bin", "<u8").astype(np.int64)
-                tokens = map_file(folder, f"tokens-{shard:06d}.bin", "<u4")
+                tokens = map_file(folder, f"tokens-{shard:06d}.bin", width)
                 keys = pd.Series(np.array(map_file(folder, f"keys-{shard:06d}.bin", "<i8")), dtype="Int64")
                 yield pd.DataFrame({
                     "doc_id": keys.mask(keys == NULL_KEY),
                     "start": offsets[:-1] + int(bases[shard]),
                     "n_tokens": np.diff(offsets),
-                    "ids_crc32": [zlib.crc32(tokens[a:b]) for a, b in zip(offsets[:-1], offsets[1:])],
+                    "ids_crc32": [zlib.crc32(tokens[a:b].astype("<u4")) for a, b in zip(offsets[:-1], offsets[1:])],
                 })
 
     listed = spark.createDataFrame([(s,) for s in shards], "shard int")

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from lakecensus.llm.trie_bpe import byte_letters
+
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+# Latin letters and the marks behind them: two pieces that no normalisation but lower case changes.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
 
 class WordIds:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     For tokenizers that drop white space, so that a text's ids are those of
     its blank-separated words in turn. Words not seen before are encoded
-    together in one call, parted by a special token. The ids of up to
+    together in one call, parted by a special token, and those of Latin
+    letters straight by the tokenizer's model. The ids of up to
     ``max_words`` words are kept; the store starts anew beyond that.
     """
 
@@ -48,23 +57,33 @@ class WordIds:
         return b"".join(found)
 
     def _learn(self, words: set[str]) -> None:
-        known, parts = self.known, {}
+        known, others = self.known, []
         for word in words:
-            # Case is dropped, and a comma or full stop after ASCII letters is a piece of its own.
-            if word.isascii() and word[:-1].isalpha():
-                parts[word] = (word[:-1].lower(), word[-1]) if word[-1] in ",." else (word.lower(), "")
-            else:
-                parts[word] = (word, "")
-        new = {p for pair in parts.values() for p in pair if p not in known}
-        plain = [p for p in new if self.separator not in p]
-        for piece in new.difference(plain):
-            known[piece] = self._ids(piece).tobytes()
-        if plain:
-            ids = self._ids(self.separator.join(plain))
-            for piece, own in zip(plain, np.split(ids, np.flatnonzero(ids == self.separator_id))):
-                known[piece] = own[own != self.separator_id].tobytes()
-        for word, (stem, mark) in parts.items():
-            known[word] = known[stem] + known[mark]
+            plain = PLAIN_WORD.fullmatch(word)
+            if not plain:
+                others.append(word)
+                continue
+            stem, marks = plain[1].lower(), plain[2]
+            if stem not in known:
+                known[stem] = self._model_ids(stem)
+            if marks and marks not in known:
+                known[marks] = self._model_ids(marks)
+            known[word] = known[stem] + known[marks]
+        joined = [w for w in others if self.separator not in w]
+        for word in set(others).difference(joined):
+            known[word] = self._ids(word).tobytes()
+        if joined:
+            ids = self._ids(self.separator.join(joined))
+            ends = np.append(np.flatnonzero(ids == self.separator_id), len(ids)).tolist()
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(joined, ends):
+                known[word] = packed[4 * start:4 * end]
+                start = end + 1
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _model_ids(self, piece: str) -> bytes:
+        """The ids of one piece in lower case; its bytes are spelled as the vocabulary spells them."""
+        spelled = piece if piece.isascii() else "".join(map(LETTERS.__getitem__, piece.encode()))
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
