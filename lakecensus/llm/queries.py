@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecensus.llm import token_files, trie_bpe, warc
+from lakecensus.llm import blob_ledger, token_files, trie_bpe, warc, winnowing
 from lakecensus.session import new_work_dir
 
 # The id that ends each document in the token files.
@@ -61,3 +61,44 @@ def token_digests(docs: DataFrame) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Which secrets does each document hold, and where? One row per document, from a ledger begun for this run."""
+    found = blob_ledger.scan(_table(spark, location, "documents").select("doc_id", "text"), "text", new_work_dir(spark, "ledger"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[count(r.kind) for r in blob_ledger.RULES],
+        F.sha2(spans.cast("binary"), 256).alias("base_sha256"),
+        spans.alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """How alike are the fingerprints of each document, an edited copy of it, and the next document?
+
+    The copy's last third is replaced by as much of the beginning of the next
+    document, by descending doc_id.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = _table(spark, location, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = winnowing.with_next(winnowing.with_fingerprint(docs, "text", "own"), "doc_id", ["text", "own"], buckets)
+    length = F.char_length("text")
+    tail = F.floor(length / 3).cast("int")
+    edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), length - tail), F.substring("next_text", F.lit(1), tail)))
+    edited = winnowing.with_fingerprint(edited, "edited", "edited_own")
+    spelled = lambda c: F.array_join(F.transform(c, lambda v: F.hex(v)), " ")
+    return edited.select(
+        "doc_id",
+        length.cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        spelled("own").alias("fingerprint"),
+        spelled("edited_own").alias("edited_fingerprint"),
+        winnowing.likeness("own", "edited_own").alias("near_edited"),
+        winnowing.likeness("own", "next_own").alias("near_next"),
+    )
