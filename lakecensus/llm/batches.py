@@ -14,15 +14,16 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 ROWS_AT_ONCE = 1000
 
 
-def with_computed(df: DataFrame, inputs: Sequence[str], schema: str, start: Callable[[], Callable[..., tuple]]) -> DataFrame:
+def with_computed(df: DataFrame, inputs: Sequence[str], schema: str, start: Callable[[], Callable[..., tuple]], keep_inputs: bool = True) -> DataFrame:
     """``df`` with the columns of ``schema`` computed from the columns ``inputs``.
 
     ``start`` runs once per task and returns the function that is called per
     Arrow batch with one list per input and gives one list per new column. A
-    column of ``df`` that has the name of a new one is replaced.
+    column of ``df`` that has the name of a new one is replaced; the inputs are
+    left out of the result unless ``keep_inputs``.
     """
     new: StructType = _parse_datatype_string(schema)
-    kept = [c for c in df.columns if c not in new.names]
+    kept = [c for c in df.columns if c not in new.names and (keep_inputs or c not in inputs)]
     wanted = to_arrow_schema(new)
     # Inputs come first under names of their own, so that a replaced column can still be one.
     read = df.select(*[df[c].alias(f"_in_{i}") for i, c in enumerate(inputs)], *[df[c] for c in kept])

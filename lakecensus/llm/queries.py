@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecensus.llm import blob_ledger, token_files, trie_bpe, warc, winnowing
+from lakecensus.llm import blob_ledger, near_copies, token_files, trie_bpe, warc, winnowing
 from lakecensus.session import new_work_dir
 
 # The id that ends each document in the token files.
@@ -102,3 +102,8 @@ def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
         winnowing.likeness("own", "edited_own").alias("near_edited"),
         winnowing.likeness("own", "next_own").alias("near_next"),
     )
+
+
+def near_copy_components(spark: SparkSession, location: str) -> DataFrame:
+    """Which documents are near copies of each other, by 3-word shingles of which 85 % are shared? One row per document."""
+    return near_copies.find_components(_table(spark, location, "documents"), near_copies.Likeness(words=3, percent=85))
