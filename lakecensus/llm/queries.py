@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecensus.llm import blob_ledger, near_copies, token_files, trie_bpe, warc, winnowing
+from lakecensus.llm import blob_ledger, leaks, near_copies, quality, token_files, trie_bpe, warc, winnowing
 from lakecensus.session import new_work_dir
 
 # The id that ends each document in the token files.
@@ -107,3 +107,27 @@ def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, location: str) -> DataFrame:
     """Which documents are near copies of each other, by 3-word shingles of which 85 % are shared? One row per document."""
     return near_copies.find_components(_table(spark, location, "documents"), near_copies.Likeness(words=3, percent=85))
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Which documents contain which benchmark items, and where? One row per document and item."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    found = leaks.with_leaks(docs, _table(spark, location, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of the documents, whose labels no model learns from."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """How good is each document's text, by a model of the labelled ones? One row per document."""
+    docs, labels = _table(spark, location, "documents").select("doc_id", "text"), _table(spark, location, "labels")
+    machine = quality.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+    return quality.with_quality(docs, machine).select(
+        "doc_id",
+        F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
