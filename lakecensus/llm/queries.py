@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecensus.llm import blob_ledger, leaks, near_copies, quality, token_files, trie_bpe, warc, winnowing
+from lakecensus.llm import blob_ledger, leaks, near_copies, quality, repeats, token_files, trie_bpe, warc, winnowing
 from lakecensus.session import new_work_dir
 
 # The id that ends each document in the token files.
@@ -131,3 +131,16 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def repeated_strings_removed(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur elsewhere too? One row per document."""
+    cut = repeats.without_repeats(_table(spark, location, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
