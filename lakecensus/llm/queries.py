@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecensus.llm import blob_ledger, leaks, near_copies, quality, repeats, token_files, trie_bpe, warc, winnowing
+from lakecensus.llm import blob_ledger, leaks, near_copies, quality, repeats, token_files, trie_bpe, warc, winnowing, wrappers
 from lakecensus.session import new_work_dir
 
 # The id that ends each document in the token files.
@@ -144,3 +144,9 @@ def repeated_strings_removed(spark: SparkSession, location: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """What is the main text of each web page, without menus, adverts and comments? One row per page."""
+    found = wrappers.with_main_text(_table(spark, location, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
