@@ -126,9 +126,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Machine
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     make = lambda: lambda rows: tuple(zip(*((p.tolist(), v.tolist()) for p, v in map(features, rows))))
     found = with_computed(texts, ["text"], "places array<int>, amounts array<float>", make, keep_inputs=False)
-    found = found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow().to_pydict()
-    rows = [(np.array(p, np.int64), np.array(v, np.float32)) for p, v in zip(found["places"], found["amounts"])]
-    return Machine.fit(rows, np.array(found["quality"], np.float32))
+    found = found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow()
+    # Numbers stay in Arrow's flat buffers: as Python objects they would take ten times the memory.
+    rows = [
+        (p.values.to_numpy().astype(np.int32), a.values.to_numpy())
+        for p, a in zip(found["places"], found["amounts"])
+    ]
+    return Machine.fit(rows, found["quality"].to_numpy().astype(np.float32))
 
 
 def with_quality(docs: DataFrame, machine: Machine) -> DataFrame:
