@@ -25,7 +25,8 @@ LENGTH = 400
 GRAM = 64
 PIECE = 1 << 22  # strings of a text that are worked on at once
 BASE = 0xD6E8FEB86659FD93  # odd, so that it has an inverse modulo 2**64
-RUNS = "node long, gram long, whole long, left long, right long, place long, first long, last long"
+# Hashes that only sort out what can't match have 32 bits; those that decide have 64.
+RUNS = "node long, whole long, gram int, left int, right int, place int, first int, last int"
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -59,7 +60,7 @@ def runs(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Successive strings that share their least gram: the columns of ``RUNS`` after the first."""
     strings = len(data) - length + 1
     if strings <= 0:
-        return (np.empty(0, np.int64),) * 7
+        return np.empty(0, np.int64), *[np.empty(0, np.int32)] * 6
     half = (length - gram) // 2
     hasher, found = Hasher(data), []
     for first in range(0, strings, PIECE):
@@ -82,7 +83,8 @@ def runs(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
         place = first + chosen
         left = hasher.of(np.maximum(place - half, 0), place + gram)
         right = hasher.of(place, np.minimum(place + gram + half, len(data)))
-        found.append((*[h.view(np.int64) for h in (hashed[chosen], whole, left, right)], place, first + starts, first + ends))
+        sieves = [(h >> np.uint64(32)).astype(np.uint32).view(np.int32) for h in (hashed[chosen], left, right)]
+        found.append((whole.view(np.int64), *sieves, *[p.astype(np.int32) for p in (place, first + starts, first + ends)]))
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
@@ -108,7 +110,7 @@ def _strings_of(length: int):
                 hasher = Hasher(text.encode())
                 starts = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in stretches])
                 hashed = hasher.of(starts, starts + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), node)), pa.array(hashed), pa.array(starts)], names=["node", "string", "first"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), node)), pa.array(hashed), pa.array(starts.astype(np.int32))], names=["node", "string", "first"])
 
     return run
 
@@ -121,13 +123,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     """
     spark = texts.sparkSession
     folder = new_work_dir(spark, "repeats")
-    texts.mapInArrow(_runs_of(length, gram), RUNS).write.parquet(folder)
-    all_runs = spark.read.parquet(folder)
-    columns = ["node", "left", "right", "place", "first", "last"]
-    kinds = all_runs.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in columns])
-    kinds = kinds.checkpoint()
-    again = all_runs.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"], "left_semi")
-    throughout = again.select("node", "first", (F.col("last") + length).alias("end"))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    all_runs = stored(texts.mapInArrow(_runs_of(length, gram), RUNS), "runs")
+    columns = ["node", "gram", "left", "right", "place", "first", "last"]
+    kinds = stored(all_runs.groupBy("whole").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in columns]), "kinds")
+    again = all_runs.join(kinds.where("n > 1").select("whole"), "whole", "left_semi")
+    throughout = again.select("node", "first", (F.col("last") + length).alias("end")).distinct()
 
     # One run of each kind stands for its kind where a gram has several.
     several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
@@ -138,12 +143,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     )).alias("s")).select("node", "s.*").where("first <= last")
     shared = halves.groupBy("side", "half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("side", "half")
     unsure = halves.join(shared, ["side", "half"], "left_semi").groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
-    strings = texts.join(unsure, "node").select("node", "text", "stretches").mapInArrow(_strings_of(length), "node long, string long, first long")
-    strings = strings.checkpoint()
+    # Copies of a text are repeated throughout already; one of them stands for the others.
+    once = texts.join(unsure, "node").groupBy("node").agg(F.any_value("text").alias("text"), F.any_value("stretches").alias("stretches"))
+    strings = stored(once.mapInArrow(_strings_of(length), "node long, string long, first int"), "strings")
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     single = strings.join(twice, "string", "left_semi").select("node", "first", (F.col("first") + length).alias("end"))
     spans = F.struct(F.col("first").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
-    return throughout.union(single).distinct().groupBy("node").agg(F.collect_list(spans).alias("spans"))
+    return throughout.union(single).groupBy("node").agg(F.collect_list(spans).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
