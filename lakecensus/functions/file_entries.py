@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 # Standard Base64 alphabet with at most two padding characters at the end;
 # no whitespace or line breaks. The length rules are checked separately.
-BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 # A signed decimal integer, as a 64-bit parser accepts it.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # One field: runs of characters other than comma and quote, or a quoted run
 # that ends at the next quote (or at the end of the text).

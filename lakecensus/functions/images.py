@@ -16,8 +16,13 @@ OP_NAMES = {"r": "read", "c": "create", "u": "update", "d": "delete"}
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole of ``text`` parses as one JSON object (``{}`` included).
+
+    The parser stops after an object's end; inside brackets, anything behind
+    it is an error or a second element.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(whole, F.lit(False))
 
 
 def has_fields(text: Column) -> Column:

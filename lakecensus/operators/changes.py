@@ -222,7 +222,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
             F.lit(EMPTY_OBJECT).alias("before"),
             null_s.alias("after"),
             null_s.alias("topic"),
-            null_s.alias("value"),
+            F.to_json(F.struct("*")).alias("value"),
             F.lit(None).cast("timestamp").alias("landed_at"),
             delivery_rank(null_s, null_s).alias("rank"),
         ]

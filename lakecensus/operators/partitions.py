@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecensus.operators.scans import chunk_of
+from lakecensus.operators.scans import with_chunk
 
 PARTITION_KEY = ["table_id", "partition_desc"]
 MEASURES = ["file_counts", "file_total_size", "file_base_count", "file_base_size"]
@@ -117,18 +117,20 @@ def compaction_history(effective: DataFrame) -> DataFrame:
     skew-join handling rather than sorted in one task.
     """
     compact = F.col("kind") == "compact"
+    # One struct for the partition: it also joins where the description is null.
+    effective = effective.withColumn("_partition", F.struct(*PARTITION_KEY))
     per_partition = (
-        effective.groupBy(*PARTITION_KEY)
+        effective.groupBy("_partition")
         .agg(F.count_if(compact).alias("n_compactions"), F.max(F.when(compact, F.col("seq"))).alias("last_compaction_seq"))
         .filter(F.col("n_compactions") > 0)
     )
     since = (
-        effective.join(per_partition.select(*PARTITION_KEY, "last_compaction_seq"), PARTITION_KEY)
-        .groupBy(*PARTITION_KEY)
+        effective.join(per_partition.select("_partition", "last_compaction_seq"), "_partition")
+        .groupBy("_partition")
         .agg(F.count_if(F.col("seq") > F.col("last_compaction_seq")).alias("changes_since"))
     )
-    return per_partition.join(since, PARTITION_KEY).select(
-        *PARTITION_KEY, "n_compactions", "last_compaction_seq", "changes_since"
+    return per_partition.join(since, "_partition").select(
+        "_partition.*", "n_compactions", "last_compaction_seq", "changes_since"
     )
 
 
@@ -171,14 +173,14 @@ def _chunked_fold(effective: DataFrame, boundaries: list[int]) -> DataFrame:
     at each reset; across chunks it restarts at each chunk holding a reset,
     so the chunk minima are scanned per run of chunks between resets.
     """
-    key = [*PARTITION_KEY, "_chunk"]
+    # One struct for the partition: it also joins where the description is null.
+    key = ["_partition", "_chunk"]
     within = Window.partitionBy(*key).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(*PARTITION_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     floorable = F.col("kind") != "retract"
 
     rows = (
-        effective.select(*PARTITION_KEY, "seq", "kind", "n_files", "n_bytes")
-        .withColumn("_chunk", chunk_of(F.col("seq"), boundaries))
+        with_chunk(effective.select(F.struct(*PARTITION_KEY).alias("_partition"), "seq", "kind", "n_files", "n_bytes"), boundaries)
         .repartition(*key)
         .checkpoint(eager=True)
     )
@@ -256,7 +258,7 @@ def _chunked_fold(effective: DataFrame, boundaries: list[int]) -> DataFrame:
         F.coalesce(F.sum("tb_n").over(before), F.lit(0)).alias("ppb_n"),
         F.coalesce(F.sum("tb_s").over(before), F.lit(0)).alias("ppb_s"),
         F.sum((F.col("n_resets") > 0).cast("int")).over(
-            Window.partitionBy(*PARTITION_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+            Window.partitionBy("_partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
         ).alias("seg"),
     ).select(
         "*",
@@ -266,14 +268,14 @@ def _chunked_fold(effective: DataFrame, boundaries: list[int]) -> DataFrame:
     ).select(
         "*",
         F.min("a_global").over(
-            Window.partitionBy(*PARTITION_KEY, "seg").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+            Window.partitionBy("_partition", "seg").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
         ).alias("segmin"),
     )
     prefix = chunks.select(
         *key, "ppb_n", "ppb_s",
         F.coalesce(F.last("start_n_here", ignorenulls=True).over(before), F.lit(0)).alias("start_n_before"),
         F.coalesce(F.last("start_s_here", ignorenulls=True).over(before), F.lit(0)).alias("start_s_before"),
-        F.lag("segmin").over(Window.partitionBy(*PARTITION_KEY).orderBy("_chunk")).alias("carry"),
+        F.lag("segmin").over(Window.partitionBy("_partition").orderBy("_chunk")).alias("carry"),
     )
     joined = staged.join(prefix, key)
     in_chunk_reset = F.col("lr") > 0
@@ -284,7 +286,7 @@ def _chunked_fold(effective: DataFrame, boundaries: list[int]) -> DataFrame:
     )
     q = F.col("ppb_s") + F.col("cw_s") - start_s
     return joined.select(
-        *PARTITION_KEY, "seq",
+        "_partition.*", "seq",
         F.col("file_counts").cast("bigint").alias("file_counts"),
         F.col("file_total_size").cast("bigint").alias("file_total_size"),
         (F.col("ppb_n") + F.col("cw_n") - start_n).cast("bigint").alias("file_base_count"),

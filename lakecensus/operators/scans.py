@@ -16,41 +16,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecensus.functions.ranges import range_index
 
 # Rows a chunk should hold before cutting a key's scan into chunks pays:
 # below this, one task sorts a whole key comfortably.
 ROWS_PER_CHUNK = 2_000_000
 
 
-def seq_boundaries(seqs: DataFrame, max_chunks: int, rows_per_chunk: int = ROWS_PER_CHUNK) -> list[int]:
-    """Cut points of the ``seq`` column into at most ``max_chunks`` chunks.
+def seq_boundaries(seqs: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> list[int]:
+    """Cut points of the ``seq`` column into chunks of about ``rows_per_chunk`` rows.
 
-    The number of chunks grows with the number of rows (one per
-    ``rows_per_chunk``), so a small log is scanned per key as one piece and
-    a large one in chunks of about equal size. One aggregate (a row count
-    and a quantile sketch, both combining map-side) reaches the driver with
-    at most ``max_chunks`` numbers.
+    A log that fits one chunk has none, so a small log is scanned per key as
+    one piece. Two aggregates that combine map-side reach the driver: a row
+    count, and one number per chunk.
     """
-    if max_chunks <= 1:
-        return []
-    probs = [i / max_chunks for i in range(1, max_chunks)]
-    row = seqs.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("seq", probs, 10_000).alias("q")).first()
-    if row is None or not row["n"] or row["q"] is None:
-        return []
-    chunks = min(max_chunks, -(-row["n"] // rows_per_chunk))
+    chunks = -(-seqs.count() // rows_per_chunk)
     if chunks <= 1:
         return []
-    step = max_chunks / chunks
-    picked = [row["q"][round(step * i) - 1] for i in range(1, chunks)]
-    return sorted(set(int(v) for v in picked))
+    probs = [i / chunks for i in range(1, chunks)]
+    cuts = seqs.agg(F.percentile_approx("seq", probs, max(10_000, 4 * chunks)).alias("cuts")).first()["cuts"]
+    return sorted(set(cuts or []))
 
 
 def chunk_of(seq: Column, boundaries: list[int]) -> Column:
     """Index of the chunk holding ``seq``: the number of boundaries at or below it."""
-    out = F.lit(0)
-    for b in boundaries:
-        out = out + (seq >= F.lit(b)).cast("int")
-    return out
+    return range_index(seq + 1, boundaries)
+
+
+def with_chunk(df: DataFrame, boundaries: list[int]) -> DataFrame:
+    """``df`` with ``_chunk``, generated rather than computed in place: the optimizer
+    would otherwise repeat the lookup on tables joined by chunk, which have no ``seq``."""
+    return df.select("*", F.explode(F.array(chunk_of(F.col("seq"), boundaries))).alias("_chunk"))
 
 
 def running_by_key(
@@ -72,28 +68,31 @@ def running_by_key(
     # The rows, partitioned by (key, chunk), are written once to the
     # checkpoint folder: the chunk summaries, the join with their prefixes
     # and the window within each chunk all read that partitioning, so the
-    # input is computed once and the big side never shuffles again.
+    # input is computed once and the big side never shuffles again. The key
+    # is one struct, which also joins where a part of it is null.
     chunked = (
-        df.withColumn("_chunk", chunk_of(F.col("seq"), boundaries)).repartition(*keys, "_chunk").checkpoint(eager=True)
+        with_chunk(df.withColumn("_key", F.struct(*keys)), boundaries)
+        .repartition("_key", "_chunk")
+        .checkpoint(eager=True)
     )
     order = F.col("seq").desc() if descending else F.col("seq")
     chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk")
-    summary = chunked.groupBy(*keys, "_chunk").agg(
+    summary = chunked.groupBy("_key", "_chunk").agg(
         *[F.sum(c).alias(f"_s_{c}") for c in sums],
         *[(F.min if descending else F.max)(
             F.when(F.col(c).isNotNull(), F.struct(F.col("seq"), F.col(c).alias("v")))).alias(f"_l_{c}")
           for c in lasts],
         *[F.min(c).alias(f"_m_{c}") for c in mins],
     )
-    before = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_key").orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
-        *keys, "_chunk",
+        "_key", "_chunk",
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_p_{c}") for c in sums],
         *[F.last(F.col(f"_l_{c}.v"), ignorenulls=True).over(before).alias(f"_pl_{c}") for c in lasts],
         *[F.min(f"_m_{c}").over(before).alias(f"_pm_{c}") for c in mins],
     )
-    within = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = chunked.join(prefix, [*keys, "_chunk"])
+    within = Window.partitionBy("_key", "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = chunked.join(prefix, ["_key", "_chunk"])
     return joined.select(
         *df.columns,
         *[(F.col(f"_p_{c}") + F.sum(c).over(within)).alias(f"run_{c}") for c in sums],
@@ -110,13 +109,15 @@ def previous_by_key(df: DataFrame, key: list[str], boundaries: list[int], cols:
     not be null on rows (a null reads as "no previous row").
     """
     chunked = (
-        df.withColumn("_chunk", chunk_of(F.col("seq"), boundaries)).repartition(*key, "_chunk").checkpoint(eager=True)
+        with_chunk(df.withColumn("_key", F.struct(*key)), boundaries)
+        .repartition("_key", "_chunk")
+        .checkpoint(eager=True)
     )
-    last_rows = chunked.groupBy(*key, "_chunk").agg(F.max(F.struct("seq", *cols)).alias("_last"))
-    before = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = last_rows.select(*key, "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_prev"))
-    ordered = Window.partitionBy(*key, "_chunk").orderBy("seq")
-    joined = chunked.join(prefix, [*key, "_chunk"])
+    last_rows = chunked.groupBy("_key", "_chunk").agg(F.max(F.struct("seq", *cols)).alias("_last"))
+    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = last_rows.select("_key", "_chunk", F.last("_last", ignorenulls=True).over(before).alias("_prev"))
+    ordered = Window.partitionBy("_key", "_chunk").orderBy("seq")
+    joined = chunked.join(prefix, ["_key", "_chunk"])
     return joined.select(
         *df.columns,
         *[F.coalesce(F.lag(c).over(ordered), F.col(f"_prev.{c}")).alias(f"prev_{c}") for c in cols],

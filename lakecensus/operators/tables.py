@@ -61,7 +61,7 @@ def table_timeline(history: DataFrame, table_changes: DataFrame, boundaries: lis
     )
     merged = numbers.unionByName(attributes)
     sums = ["n_numbers", *[f"d_{c}" for c in TABLE_NUMBERS]]
-    if boundaries is not None:
+    if boundaries:
         scanned = running_by_key(merged, "table_id", boundaries, sums, ["attrs"])
     else:
         running = Window.partitionBy("table_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)

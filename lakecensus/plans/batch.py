@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakecensus import schemas
 from lakecensus.operators import changes, groups, upserts
-from lakecensus.plans.pipeline import AssetPipeline, CatalogInputs, load_inputs
+from lakecensus.plans.pipeline import AssetPipeline, CatalogInputs, load_inputs, load_snapshots
 from lakecensus.plans.state import StateStore
 from lakecensus.session import new_work_dir
 from lakecensus.sinks import reports as sink
@@ -80,7 +80,7 @@ def catalog_asset_reports_batch(spark: SparkSession, location: str) -> DataFrame
 def snapshot_asset_reports(spark: SparkSession, location: str) -> DataFrame:
     """Initial load from the snapshot alone, into empty reports; state saved."""
     work = new_work_dir(spark, "snapshot_asset_reports")
-    inputs = load_inputs(spark, location).snapshot_only()
+    inputs = load_snapshots(spark, location)
     store = StateStore(spark, f"{work}/state")
     state = store.apply(AssetPipeline(inputs).changes, version=0)
     reports = state.reports()

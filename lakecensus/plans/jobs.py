@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakecensus import schemas
 from lakecensus.operators import changes, groups, partitions, reports, tables, upserts
-from lakecensus.plans.pipeline import AssetPipeline, CatalogInputs, load_inputs
+from lakecensus.plans.pipeline import AssetPipeline, CatalogInputs, load_inputs, load_snapshots
 from lakecensus.session import new_work_dir
 from lakecensus.sinks import reports as sink
 from lakecensus.sources import catalog
@@ -60,7 +60,7 @@ def select_row_image(spark: SparkSession, location: str) -> DataFrame:
 
 def catalog_snapshot_scan(spark: SparkSession, location: str) -> DataFrame:
     """Both snapshot relations as 'read' changes, one per distinct row."""
-    inputs = load_inputs(spark, location)
+    inputs = load_snapshots(spark, location)
     return catalog.catalog_snapshot_scan(inputs.commit_snapshot, inputs.table_info_snapshot)
 
 

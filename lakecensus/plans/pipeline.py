@@ -64,6 +64,13 @@ def load_inputs(spark: SparkSession, location: str) -> CatalogInputs:
     )
 
 
+def load_snapshots(spark: SparkSession, location: str) -> CatalogInputs:
+    """Only the snapshots under ``location``, for jobs that run before there is a feed."""
+    commits = catalog.read_table(spark, location, "commit_snapshot", schemas.COMMIT_SNAPSHOT)
+    tables = catalog.read_table(spark, location, "table_info_snapshot", schemas.TABLE_INFO_SNAPSHOT)
+    return CatalogInputs(None, catalog.spread(commits, by="seq"), tables, marks={})
+
+
 class AssetPipeline:
     """Every stage of the asset computation over one set of inputs.
 
@@ -158,8 +165,7 @@ class AssetPipeline:
     @cached_property
     def seq_boundaries(self) -> list[int]:
         """Quantiles of seq over the change log, to cut per-key scans into chunks."""
-        chunks = int(self.changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return scans.seq_boundaries(self.changes.select("seq"), chunks, self.rows_per_chunk)
+        return scans.seq_boundaries(self.changes.select("seq"), self.rows_per_chunk)
 
     @cached_property
     def timeline(self) -> DataFrame:

@@ -151,7 +151,7 @@ def test_group_history_ends_at_rollup(spark, location, model):
 
 def test_group_history_matches_plain_window(spark, location):
     p = AssetPipeline(load_inputs(spark, location))
-    bounds = seq_boundaries(p.changes.select("seq"), 8, rows_per_chunk=50)
+    bounds = seq_boundaries(p.changes.select("seq"), rows_per_chunk=50)
     assert len(bounds) >= 4
     plain = rows(groups.group_assets_history(p.table_assets_history))
     chunked = rows(groups.group_assets_history(p.table_assets_history, bounds))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from lakecensus.operators.partitions import partition_assets_history
+from lakecensus.operators.partitions import compaction_history, partition_assets_history
 from lakecensus.operators.scans import seq_boundaries
 
 
@@ -53,7 +53,17 @@ def test_chunked_fold_matches_step_fold(spark, seed, max_files):
     expected = sorted(step_fold(rows))
     plain = sorted(tuple(r) for r in partition_assets_history(df).collect())
     assert plain == expected
-    for chunks in (3, 16, 64):
-        bounds = seq_boundaries(df, chunks, rows_per_chunk=10)
+    for size in (1_000, 190, 10):
+        bounds = seq_boundaries(df, rows_per_chunk=size)
         got = sorted(tuple(r) for r in partition_assets_history(df, bounds).collect())
         assert got == expected
+
+
+def test_partition_without_description_is_kept(spark):
+    rows = [("t", None if i % 2 else "p", i, "compact" if i % 5 == 0 else "append", 1, 10) for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "table_id string, partition_desc string, seq long, kind string, n_files long, n_bytes long")
+    plain = sorted(map(str, partition_assets_history(df).collect()))
+    assert len(plain) == 40
+    assert sorted(map(str, partition_assets_history(df, [7, 15, 30]).collect())) == plain
+    assert {(r["partition_desc"], r["n_compactions"], r["changes_since"]) for r in compaction_history(df).collect()} == {
+        (None, 4, 2), ("p", 4, 0)}
