@@ -8,8 +8,9 @@ shingle's values lie side by side in memory.
 
 Documents that agree in a band of coordinates are candidates; shingle sets
 fetched in full decide. Equal sets are one node from the start. In a bucket of
-many nodes, each is first compared with three of them; only nodes that
-are still in different components after that are compared with each other.
+many nodes, each is first compared with three of them. Nodes that are still in
+different components after that are compared with each other, unless their
+distances from those three show that they can't be close.
 """
 
 from __future__ import annotations
@@ -103,23 +104,27 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         return run
 
     folder = new_work_dir(spark, "near-copies")
-    with_computed(docs, ["text"], "node long, n long, bands array<long>", sign, keep_inputs=False).write.parquet(folder)
-    signed = spark.read.parquet(folder)
+    with_computed(docs, ["text"], "node long, n long, bands array<long>", sign, keep_inputs=False).write.parquet(f"{folder}/signed")
+    signed = spark.read.parquet(f"{folder}/signed")
     nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "n", F.explode("bands").alias("bucket")).checkpoint()
+    nodes.select("node", "n", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
 
-    first = _far_enough_alike(_with_hubs(members), like).checkpoint()
-    links = _confirmed(first, docs, nodes, like).checkpoint()
+    hubs = _hubs(members).checkpoint()
+    first = _compared(_with_hubs(members, hubs, nodes, like), docs, nodes, like).checkpoint()
+    links = first.where("alike").select("a", "b")
     roots = components(links)
 
     # Members of one bucket that are in different components and were not compared yet.
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    left = placed.join(mixed, "bucket")
-    right = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root")])
-    rest = left.join(right, "bucket").where("root < root_b").where(_sizes_allow(F.col("n"), F.col("n_b"), like))
+    left = _with_distances(placed.join(mixed, "bucket"), hubs, first).checkpoint()
+    right = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "far")])
+    rest = left.join(right, "bucket").where("root < root_b").where(
+        _sizes_allow(F.col("n"), F.col("n_b"), like) & _distances_allow(F.col("far"), F.col("far_b"), like)
+    )
     rest = rest.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-    more = _confirmed(rest.join(first, ["a", "b"], "left_anti").checkpoint(), docs, nodes, like).checkpoint()
+    more = _compared(rest.join(first, ["a", "b"], "left_anti"), docs, nodes, like).where("alike").select("a", "b").checkpoint()
     if not more.isEmpty():
         roots = components(links.union(more))
 
@@ -131,16 +136,38 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     )
 
 
-def _with_hubs(members: DataFrame) -> DataFrame:
-    """Pairs of each bucket member with the bucket's least, greatest and, by another order, least node."""
+def _hubs(members: DataFrame) -> DataFrame:
+    """Three nodes of each bucket of several: the least, the greatest and, by another order, the least."""
     other = F.lit(SHUFFLED)
-    hubs = members.groupBy("bucket").agg(
+    return members.groupBy("bucket").agg(
         F.array(F.min("node"), F.max("node"), F.min(F.col("node").bitwiseXOR(other)).bitwiseXOR(other)).alias("hubs"),
         F.count(F.lit(1)).alias("size"),
-    ).where("size > 1")
+    ).where("size > 1").drop("size")
+
+
+def _with_hubs(members: DataFrame, hubs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs ``(a, b)`` of each bucket member with the bucket's hubs."""
     pairs = members.join(hubs, "bucket").select("node", "n", F.explode(F.array_distinct("hubs")).alias("hub")).where("node != hub").distinct()
-    sizes = members.select(F.col("node").alias("hub"), F.col("n").alias("n_b")).distinct()
-    return pairs.join(sizes, "hub").select("node", F.col("hub").alias("node_b"), "n", "n_b")
+    sized = pairs.join(nodes.select(F.col("node").alias("hub"), F.col("n").alias("n_hub")), "hub")
+    return sized.where(_sizes_allow(F.col("n"), F.col("n_hub"), like)).select(
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")
+    ).distinct()
+
+
+def _with_distances(members: DataFrame, hubs: DataFrame, compared: DataFrame) -> DataFrame:
+    """``members`` with ``far``: their distances from the bucket's hubs, null where not compared."""
+    asked = members.join(hubs, "bucket").select("*", F.posexplode("hubs").alias("at", "hub")).drop("hubs")
+    asked = asked.withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
+    known = asked.join(compared.select("a", "b", "distance"), ["a", "b"], "left")
+    distance = F.when(F.col("node") == F.col("hub"), 0.0).otherwise(F.col("distance"))
+    far = F.array(*[F.max(F.when(F.col("at") == i, distance)) for i in range(3)])
+    return known.groupBy("bucket", "node", "n", "root").agg(far.alias("far"))
+
+
+def _distances_allow(a: Column, b: Column, like: Likeness) -> Column:
+    """Jaccard distance is a metric: two sets are no closer than their distances from a third differ."""
+    most = 1 - like.percent / 100 + 1e-9
+    return ~F.exists(F.zip_with(a, b, lambda x, y: F.abs(x - y) > most), lambda apart: F.coalesce(apart, F.lit(False)))
 
 
 def _sizes_allow(n: Column, m: Column, like: Likeness) -> Column:
@@ -148,14 +175,9 @@ def _sizes_allow(n: Column, m: Column, like: Likeness) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * like.percent
 
 
-def _far_enough_alike(pairs: DataFrame, like: Likeness) -> DataFrame:
-    return pairs.where(_sizes_allow(F.col("n"), F.col("n_b"), like)).select(
-        F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")
-    ).distinct()
-
-
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose full shingle sets are alike enough."""
+def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+    """``pairs (a, b)`` with the ``distance`` of their full shingle sets, and whether they are ``alike`` enough."""
+    pairs = pairs.checkpoint()
 
     def collect():
         signer = Signer(like.words)
@@ -167,12 +189,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likene
         return run
 
     def compare():
-        def alike(a: bytes, b: bytes) -> bool:
+        def one(a: bytes, b: bytes) -> tuple[float, bool]:
             x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             both = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * both >= like.percent * (len(x) + len(y) - both)
+            either = len(x) + len(y) - both
+            return 1 - both / either, 100 * both >= like.percent * either
 
-        return lambda a, b: ([alike(*p) for p in zip(a, b)],)
+        return lambda a, b: tuple(zip(*map(one, a, b)))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
     places = nodes.select(F.col("node").alias("wanted"), "doc_id").join(wanted, "wanted")
@@ -183,4 +206,4 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likene
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
     )
-    return with_computed(both, ["x", "y"], "alike boolean", compare, keep_inputs=False).where("alike").select("a", "b")
+    return with_computed(both, ["x", "y"], "distance double, alike boolean", compare, keep_inputs=False)
