@@ -7,10 +7,11 @@ further on, so two permutations and a shift serve for all coordinates, and a
 shingle's values lie side by side in memory.
 
 Documents that agree in a band of coordinates are candidates; shingle sets
-fetched in full decide. Equal sets are one node from the start. In a bucket of
-many nodes, each is first compared with three of them. Nodes that are still in
-different components after that are compared with each other, unless their
-distances from those three show that they can't be close.
+in full decide. Equal sets are one node from the start. Each node is first
+compared with a few that stand for its buckets, so that a large group of copies
+costs a few comparisons per node. Nodes of one bucket that are in different
+components after that are compared with each other, unless they have too many
+shingles of their own to be alike.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecensus.llm.batches import with_computed
@@ -29,8 +30,6 @@ from lakecensus.session import new_work_dir
 SLOTS = 1 << 20
 BANDS, ROWS = 42, 6  # at a similarity of 0.8, three in a million pairs share no band
 SEED = 20_011
-# Turns node numbers into others and back, for a bucket member that is least by another order.
-SHUFFLED = 0x5DEECE66D1CE4E5B
 
 
 @dataclass(frozen=True)
@@ -104,29 +103,53 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         return run
 
     folder = new_work_dir(spark, "near-copies")
-    with_computed(docs, ["text"], "node long, n long, bands array<long>", sign, keep_inputs=False).write.parquet(f"{folder}/signed")
-    signed = spark.read.parquet(f"{folder}/signed")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    nodes.select("node", "n", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-
-    hubs = _hubs(members).checkpoint()
-    first = _compared(_with_hubs(members, hubs, nodes, like), docs, nodes, like).checkpoint()
-    links = first.where("alike").select("a", "b")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    copy = F.xxhash64("text")
+    signed = stored(with_computed(docs.withColumn("copy", copy), ["text"], "node long, n long, bands array<long>", sign, keep_inputs=False), "signed")
+    known = signed.where("node is not null").groupBy("node")
+    buckets = known.agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
+    members = stored(buckets.join(shared, "bucket", "left_semi"), "members")
+
+    # Shingle sets of the nodes that have company, each from one of the rows with its text.
+    places = known.agg(F.min(F.struct("copy", "doc_id")).alias("at")).join(members.select("node").distinct(), "node", "left_semi")
+    at = (copy == F.col("at.copy")) & docs["doc_id"].eqNullSafe(F.col("at.doc_id"))
+    texts = docs.join(places, at).select("node", "text")
+    sets = with_computed(texts, ["text"], "n long, shingles array<long>", lambda: _sets(Signer(like.words)), keep_inputs=False)
+    sets = stored(sets.dropDuplicates(["node"]), "sets")
+
+    # First, each node and two of those that lead its buckets.
+    leads = members.groupBy("bucket").agg(F.min("node").alias("hub"))
+    pairs = members.join(leads, "bucket").groupBy("node").agg(F.array(F.min("hub"), F.max("hub")).alias("hubs"))
+    links = stored(_alike(_ordered(pairs.select("node", F.explode("hubs").alias("other"))), sets, like), "links")
     roots = components(links)
 
-    # Members of one bucket that are in different components and were not compared yet.
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    left = _with_distances(placed.join(mixed, "bucket"), hubs, first).checkpoint()
-    right = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "far")])
-    rest = left.join(right, "bucket").where("root < root_b").where(
-        _sizes_allow(F.col("n"), F.col("n_b"), like) & _distances_allow(F.col("far"), F.col("far_b"), like)
-    )
-    rest = rest.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-    more = _compared(rest.join(first, ["a", "b"], "left_anti"), docs, nodes, like).where("alike").select("a", "b").checkpoint()
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    # Then the members of buckets that still hold several components: each and the most typical node of its buckets.
+    apart = stored(_apart(_with_roots(members, roots)), "apart")
+    figures = stored(_lone_shingles(sets.join(apart.select("node").distinct(), "node", "left_semi")), "figures")
+    rated = apart.join(figures, "node")
+    typical = rated.groupBy("bucket").agg(F.min(F.struct(F.col("lone") / F.col("n"), "node", "root")).alias("hub"))
+    pairs = rated.join(typical, "bucket").where("root != hub.root").groupBy("node").agg(F.min("hub").alias("hub"))
+    more = stored(_alike(_ordered(pairs.select("node", F.col("hub.node").alias("other"))), sets, like), "more")
+    links = links.union(more)
+    roots = components(links)
+
+    # Last, all that are still apart and could be alike.
+    rated = _with_roots(apart.drop("root"), roots).join(figures, "node")
+    least = rated.groupBy("bucket").agg(F.min("n").alias("least"))
+    able = F.col("n") - F.col("lone")
+    rated = rated.join(least, "bucket").where(able * 100 >= F.greatest("n", F.col("least") + F.col("lone")) * like.percent).drop("least")
+    left = stored(_apart(rated), "left")
+    right = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "lone")])
+    both = F.least(able, F.col("n_b") - F.col("lone_b"))
+    rest = left.join(right, "bucket").where("root < root_b").where(both * 100 >= (F.col("n") + F.col("n_b") - both) * like.percent)
+    last = stored(_alike(_ordered(rest.select("node", F.col("node_b").alias("other"))), sets, like), "last")
+    if not last.isEmpty():
+        roots = components(links.union(last))
 
     linked = signed.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = linked.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
@@ -136,74 +159,43 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     )
 
 
-def _hubs(members: DataFrame) -> DataFrame:
-    """Three nodes of each bucket of several: the least, the greatest and, by another order, the least."""
-    other = F.lit(SHUFFLED)
-    return members.groupBy("bucket").agg(
-        F.array(F.min("node"), F.max("node"), F.min(F.col("node").bitwiseXOR(other)).bitwiseXOR(other)).alias("hubs"),
-        F.count(F.lit(1)).alias("size"),
-    ).where("size > 1").drop("size")
+def _sets(signer: Signer):
+    def run(texts: list[str]) -> tuple[list, list]:
+        sets = list(map(signer.shingles, texts))
+        return list(map(len, sets)), [s.view(np.int64) for s in sets]
 
+    return run
 
-def _with_hubs(members: DataFrame, hubs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs ``(a, b)`` of each bucket member with the bucket's hubs."""
-    pairs = members.join(hubs, "bucket").select("node", "n", F.explode(F.array_distinct("hubs")).alias("hub")).where("node != hub").distinct()
-    sized = pairs.join(nodes.select(F.col("node").alias("hub"), F.col("n").alias("n_hub")), "hub")
-    return sized.where(_sizes_allow(F.col("n"), F.col("n_hub"), like)).select(
-        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")
-    ).distinct()
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` from ``(node, other)``."""
+    return pairs.where("node != other").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
-def _with_distances(members: DataFrame, hubs: DataFrame, compared: DataFrame) -> DataFrame:
-    """``members`` with ``far``: their distances from the bucket's hubs, null where not compared."""
-    asked = members.join(hubs, "bucket").select("*", F.posexplode("hubs").alias("at", "hub")).drop("hubs")
-    asked = asked.withColumns({"a": F.least("node", "hub"), "b": F.greatest("node", "hub")})
-    known = asked.join(compared.select("a", "b", "distance"), ["a", "b"], "left")
-    distance = F.when(F.col("node") == F.col("hub"), 0.0).otherwise(F.col("distance"))
-    far = F.array(*[F.max(F.when(F.col("at") == i, distance)) for i in range(3)])
-    return known.groupBy("bucket", "node", "n", "root").agg(far.alias("far"))
 
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-def _distances_allow(a: Column, b: Column, like: Likeness) -> Column:
-    """Jaccard distance is a metric: two sets are no closer than their distances from a third differ."""
-    most = 1 - like.percent / 100 + 1e-9
-    return ~F.exists(F.zip_with(a, b, lambda x, y: F.abs(x - y) > most), lambda apart: F.coalesce(apart, F.lit(False)))
 
+def _apart(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components."""
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
+    return members.join(mixed, "bucket", "left_semi")
 
-def _sizes_allow(n: Column, m: Column, like: Likeness) -> Column:
-    """Sets of too different size can't be alike enough."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * like.percent
 
+def _lone_shingles(sets: DataFrame) -> DataFrame:
+    """``(node, n, lone)``: how many of a node's ``n`` shingles no other of these nodes has.
 
-def _compared(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
-    """``pairs (a, b)`` with the ``distance`` of their full shingle sets, and whether they are ``alike`` enough."""
-    pairs = pairs.checkpoint()
-
-    def collect():
-        signer = Signer(like.words)
-
-        def run(texts: list[str | None]) -> tuple[list, list]:
-            sets = list(map(signer.shingles, texts))
-            return list(map(node_of, sets)), [s.tobytes() for s in sets]
-
-        return run
-
-    def compare():
-        def one(a: bytes, b: bytes) -> tuple[float, bool]:
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            either = len(x) + len(y) - both
-            return 1 - both / either, 100 * both >= like.percent * either
-
-        return lambda a, b: tuple(zip(*map(one, a, b)))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    places = nodes.select(F.col("node").alias("wanted"), "doc_id").join(wanted, "wanted")
-    texts = docs.join(places, "doc_id").select("wanted", "text")
-    sets = with_computed(texts, ["text"], "node long, shingles binary", collect, keep_inputs=False).where("node = wanted")
-    # A doc_id that repeats with its text gives the same set again.
-    sets = sets.groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint()
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
-    )
-    return with_computed(both, ["x", "y"], "distance double, alike boolean", compare, keep_inputs=False)
+    Two nodes share no lone shingle, which bounds how alike they can be.
+    """
+    owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("owners"))
+    lone = owners.where("owners = 1").groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
+    return sets.select("node", "n").join(lone, "node", "left").fillna(0, ["lone"])
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose full shingle sets are alike enough."""
+    a = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("x"))
+    b = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("y"))
+    sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * like.percent
+    both = F.size(F.array_intersect("x", "y"))
+    return pairs.join(a, "a").join(b, "b").where(sized).where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * like.percent).select("a", "b")
