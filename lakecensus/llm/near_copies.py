@@ -104,6 +104,7 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
     folder = new_work_dir(spark, "near-copies")
 
+    # Written tables have a known size, so that Spark broadcasts small ones rather than shuffling what they join.
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
@@ -116,7 +117,8 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     members = stored(buckets.join(shared, "bucket", "left_semi"), "members")
 
     # Shingle sets of the nodes that have company, each from one of the rows with its text.
-    places = known.agg(F.min(F.struct("copy", "doc_id")).alias("at")).join(members.select("node").distinct(), "node", "left_semi")
+    places = known.agg(F.min(F.struct("copy", "doc_id")).alias("at")).join(members, "node", "left_semi")
+    places = stored(places, "places")
     at = (copy == F.col("at.copy")) & docs["doc_id"].eqNullSafe(F.col("at.doc_id"))
     texts = docs.join(places, at).select("node", "text")
     sets = with_computed(texts, ["text"], "n long, shingles array<long>", lambda: _sets(Signer(like.words)), keep_inputs=False)
@@ -125,16 +127,18 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     # First, each node and two of those that lead its buckets.
     leads = members.groupBy("bucket").agg(F.min("node").alias("hub"))
     pairs = members.join(leads, "bucket").groupBy("node").agg(F.array(F.min("hub"), F.max("hub")).alias("hubs"))
-    links = stored(_alike(_ordered(pairs.select("node", F.explode("hubs").alias("other"))), sets, like), "links")
+    pairs = stored(_ordered(pairs.select("node", F.explode("hubs").alias("other"))), "first-pairs")
+    links = stored(_alike(pairs, sets, like), "links")
     roots = components(links)
 
     # Then the members of buckets that still hold several components: each and the most typical node of its buckets.
     apart = stored(_apart(_with_roots(members, roots)), "apart")
-    figures = stored(_lone_shingles(sets.join(apart.select("node").distinct(), "node", "left_semi")), "figures")
+    figures = stored(_lone_shingles(sets.join(apart, "node", "left_semi")), "figures")
     rated = apart.join(figures, "node")
     typical = rated.groupBy("bucket").agg(F.min(F.struct(F.col("lone") / F.col("n"), "node", "root")).alias("hub"))
     pairs = rated.join(typical, "bucket").where("root != hub.root").groupBy("node").agg(F.min("hub").alias("hub"))
-    more = stored(_alike(_ordered(pairs.select("node", F.col("hub.node").alias("other"))), sets, like), "more")
+    pairs = stored(_ordered(pairs.select("node", F.col("hub.node").alias("other"))), "typical-pairs")
+    more = stored(_alike(pairs, sets, like), "more")
     links = links.union(more)
     roots = components(links)
 
@@ -147,7 +151,8 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     right = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "lone")])
     both = F.least(able, F.col("n_b") - F.col("lone_b"))
     rest = left.join(right, "bucket").where("root < root_b").where(both * 100 >= (F.col("n") + F.col("n_b") - both) * like.percent)
-    last = stored(_alike(_ordered(rest.select("node", F.col("node_b").alias("other"))), sets, like), "last")
+    pairs = stored(_ordered(rest.select("node", F.col("node_b").alias("other"))), "last-pairs")
+    last = stored(_alike(pairs, sets, like), "last")
     if not last.isEmpty():
         roots = components(links.union(last))
 
@@ -198,4 +203,5 @@ def _alike(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     b = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("y"))
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * like.percent
     both = F.size(F.array_intersect("x", "y"))
+    a, b = a.join(pairs, "a", "left_semi"), b.join(pairs, "b", "left_semi")
     return pairs.join(a, "a").join(b, "b").where(sized).where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * like.percent).select("a", "b")
