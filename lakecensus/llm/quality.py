@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import struct
 import zlib
 from collections import Counter
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from lakecensus.llm.batches import with_computed
 
 BUCKETS = 1 << 18
+SHAPE = 13  # buckets that hold structure statistics; words have the others
 FACTORS = 8
 MAX_ROWS = 8_000  # labelled texts that a model is fitted on
 EPOCHS = 12
@@ -29,43 +31,50 @@ BATCH = 64
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
-def structure(text: str, tokens: list[str], words: Counter) -> list[float]:
-    """What a text looks like, each figure from 0 to about 1."""
-    chars = max(1, len(text))
-    lines = text.split("\n")
-    marks = sum(c for w, c in words.items() if not (w[0].isalnum() or w[0] == "_"))
-    long_marks = sum(c for w, c in words.items() if len(w) > 1 and not (w[0].isalnum() or w[0] == "_"))
-    n = max(1, len(tokens))
-    return [
+class WordFacts(dict):
+    """What is known of a word, packed: bucket of its lower case, length, and whether it is a mark, several marks, upper case, digits."""
+
+    MAX_WORDS, MAX_LENGTH = 200_000, 40  # of those kept for the next text
+
+    def __missing__(self, word: str) -> bytes:
+        long, mark = len(word) > 1, not (word[0].isalnum() or word[0] == "_")
+        place = zlib.crc32(word.lower().encode()) % (BUCKETS - SHAPE) + SHAPE
+        facts = struct.pack("=6i", place, len(word), mark, mark and long, long and word.isupper(), word.isdigit())
+        if len(word) <= self.MAX_LENGTH:
+            if len(self) >= self.MAX_WORDS:
+                self.clear()
+            self[word] = facts
+        return facts
+
+
+def features(text: str | None, known: WordFacts) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers and values: what the text looks like, each figure from 0 to about 1, then its words' buckets, scaled to length one."""
+    text = text or ""
+    tokens = TOKEN.findall(text)
+    words = Counter(tokens)
+    facts = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32).reshape(-1, 6)
+    counts = np.fromiter(words.values(), np.int64, len(words))
+    letters, marks, long_marks, upper, digits = (counts @ facts[:, 1:]).tolist()
+    n, chars, lines = max(1, len(tokens)), max(1, len(text)), text.split("\n")
+    shape = [
         1.0,
         math.log1p(chars) / 12,
         marks / n,
         long_marks / n,
-        sum(c for w, c in words.items() if w.isupper() and len(w) > 1) / n,
-        sum(c for w, c in words.items() if w.isdigit()) / n,
+        upper / n,
+        digits / n,
         len(words) / n,
         len(set(lines)) / len(lines),
-        min(1.0, sum(len(w) * c for w, c in words.items()) / n / 12),
+        min(1.0, letters / n / 12),
         max(words.values(), default=0) / n,
         text.count(" ") / chars,
         sum(map(eq, tokens, tokens[1:])) / n,
         float(not text.strip()),
     ]
-
-
-def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers and values: structure first, then the words' buckets, scaled to length one."""
-    text = text or ""
-    tokens = TOKEN.findall(text)
-    words = Counter(tokens)
-    shape = structure(text, tokens, words)
-    lower = Counter()
-    for word, count in words.items():
-        lower[word.lower()] += count
-    places = np.fromiter((zlib.crc32(w.encode()) % (BUCKETS - len(shape)) for w in lower), np.int64, len(lower))
-    values = np.log1p(np.fromiter(lower.values(), np.float32, len(lower)))
+    places, owners = np.unique(facts[:, 0], return_inverse=True)
+    values = np.log1p(np.bincount(owners, counts, len(places))).astype(np.float32)
     values /= max(1e-6, float(np.sqrt((values ** 2).sum())))
-    return np.concatenate([np.arange(len(shape)), places + len(shape)]), np.concatenate([np.array(shape, np.float32), values])
+    return np.concatenate([np.arange(SHAPE), places]), np.concatenate([np.array(shape, np.float32), values])
 
 
 @dataclass
@@ -124,8 +133,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Machine
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    make = lambda: lambda rows: tuple(zip(*((p.tolist(), v.tolist()) for p, v in map(features, rows))))
-    found = with_computed(texts, ["text"], "places array<int>, amounts array<float>", make, keep_inputs=False)
+
+    def start():
+        known = WordFacts()
+        return lambda rows: tuple(zip(*((p.tolist(), v.tolist()) for p, v in (features(text, known) for text in rows))))
+
+    found = with_computed(texts, ["text"], "places array<int>, amounts array<float>", start, keep_inputs=False)
     found = found.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow()
     # Numbers stay in Arrow's flat buffers: as Python objects they would take ten times the memory.
     rows = [
@@ -138,5 +151,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Machine
 def with_quality(docs: DataFrame, machine: Machine) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1; null texts score as empty ones."""
     held = docs.sparkSession.sparkContext.broadcast(machine)
-    start = lambda: lambda texts: (held.value.score(list(map(features, texts))).astype(float).tolist(),)
+
+    def start():
+        known = WordFacts()
+        return lambda texts: (held.value.score([features(text, known) for text in texts]).astype(float).tolist(),)
+
     return with_computed(docs, ["text"], "score double", start)
