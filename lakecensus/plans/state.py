@@ -74,11 +74,15 @@ class StateStore:
         path = self._changes_path()
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", path).parquet(path)
+        # A stop during the first write leaves a folder without files, hence the declared schema.
+        declared = T.StructType([*schema.fields, T.StructField("version", T.IntegerType())])
+        df = self.spark.read.schema(declared).parquet(path)
         return df.filter(F.col("version") < below).drop("version").select(*schema.fieldNames())
 
     def load(self, version: int) -> AssetState | None:
-        if version < 0 or not path_exists(self.spark, self._table_path(version, "contributions")):
+        """The state after ``version``, if all of its tables were written in full."""
+        # Tables are written in this order, each with a marker at its end.
+        if version < 0 or not path_exists(self.spark, f"{self._table_path(version, STATE_TABLES[-1])}/_SUCCESS"):
             return None
         read = self.spark.read.parquet
         return AssetState(*[read(self._table_path(version, name)) for name in STATE_TABLES])
