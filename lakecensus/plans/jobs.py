@@ -203,7 +203,7 @@ def tables_without_commits(spark: SparkSession, location: str) -> DataFrame:
 
 def commit_change_kinds_by_table(spark: SparkSession, location: str) -> DataFrame:
     """Commit changes per table by outcome."""
-    return reports.commit_change_kinds_by_table(_commits_once(_pipeline(spark, location)))
+    return reports.commit_change_kinds_by_table(_pipeline(spark, location).commit_changes)
 
 
 def top_tables_by_bytes(spark: SparkSession, location: str) -> DataFrame:
