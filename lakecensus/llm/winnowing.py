@@ -40,6 +40,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     out = df.withColumn(words, F.when(clean != "", F.split(clean, r"\s+"))).withColumn(
         grams, F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - GRAM, F.lit(0))), gram)
     )
+    # Texts that fill no more than one window keep their least run.
+    out = out.withColumn(grams, F.when(F.size(grams) <= WINDOW, F.array(F.array_min(grams))).otherwise(F.col(grams)))
     # The least of 2, 4, 8 and at last WINDOW successive runs, each from the one before.
     span = 1
     while span < WINDOW:

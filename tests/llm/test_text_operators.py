@@ -135,6 +135,23 @@ def test_winnowing_keeps_the_rightmost_least_run_of_each_window(docs):
             assert all(b - a <= winnowing.WINDOW for a, b in zip(at, at[1:]))
 
 
+def test_fingerprints_of_short_texts_equal_brute_force(spark):
+    rng, size = random.Random(6), winnowing.GRAM
+    rows = [(n, words(rng, n)) for n in range(1, 45) for _ in range(3)]
+    runs = {" ".join(w[i:i + size]) for _, w in rows for i in range(max(1, len(w) - size + 1))}
+
+    def kept(texts):
+        out = winnowing.with_fingerprint(spark.createDataFrame([(0, t) for t in texts], DOCS), "text", "kept")
+        return {r["text"]: list(zip(r["h"], r["at"])) for r in out.select("text", F.transform("kept", lambda v: F.shiftright(v, 31)).alias("h"), winnowing.positions("kept").alias("at")).collect()}
+
+    hashed = {run: found[0][0] for run, found in kept(runs).items()}
+    got = kept({" ".join(w) for _, w in rows})
+    for _, w in rows:
+        h = [(hashed[" ".join(w[i:i + size])], -i) for i in range(max(1, len(w) - size + 1))]
+        least = {min(h[i:i + winnowing.WINDOW]) for i in range(max(1, len(h) - winnowing.WINDOW + 1))}
+        assert got[" ".join(w)] == [(value, -at) for value, at in sorted(least, key=lambda v: -v[1])]
+
+
 def test_next_rows_run_down_and_around(spark):
     rows = [(i, f"t{i}") for i in random.Random(2).sample(range(1_000), 200)]
     got = dict(map(tuple, winnowing.with_next(spark.createDataFrame(rows, DOCS), "doc_id", ["text"], 7).select("text", "next_text").collect()))
