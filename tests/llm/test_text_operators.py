@@ -209,6 +209,18 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
     assert wrappers.align(["h", "p"], ["h", "p", "p", "q"]) == ["h", "p+", "q?"]
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = {r["url"]: r["main_text"] for r in wrappers.with_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    return [found[url] for url, _ in rows]
+
+
+def test_pages_of_several_templates_on_one_host_keep_their_text(spark):
+    kinds = ["<article><p>{}</p></article>", "<main><p>{}</p></main>", "<div class=story><p>{}</p></div><div class=latest><p>short {}</p></div>", "<div class=entry><p>{}</p></div>"]
+    texts = [f"text {i} " + "long " * (i + 9) + "end" for i in range(12)]
+    assert main_texts(spark, ["<body>" + kinds[i % 4].format(t, i) + "</body>" for i, t in enumerate(texts)]) == texts
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = spark.createDataFrame([], DOCS)
     assert near_copies.find_components(none).isEmpty() and repeats.without_repeats(none).isEmpty()
