@@ -221,6 +221,21 @@ def test_pages_of_several_templates_on_one_host_keep_their_text(spark):
     assert main_texts(spark, ["<body>" + kinds[i % 4].format(t, i) + "</body>" for i, t in enumerate(texts)]) == texts
 
 
+def test_containers_named_like_an_aside_keep_the_main_text():
+    def main(page: str) -> list[str]:
+        found = wrappers.slots(page)
+        wanted = wrappers.main_slots([name for name, _ in found], wrappers.block_sizes(found))[1]
+        return [text for name, text in found if name in wanted]
+
+    article, side = "<article><p>Long text of the page</p></article>", "<div class=sidebar><p>More</p></div>"
+    plain = "<div class=text><p>Long text of the page</p></div>"
+    for body in (article, f"<main>{plain}</main>", plain):
+        for page in ("<div class='layout has-sidebar'>{}</div>", "<form>{}</form>", "<form><div id=comments-open>{}</div></form>"):
+            assert main(f"<body><nav>Menu</nav>{page.format(body + side)}<footer>x</footer>") == ["Long text of the page"]
+    teaser = "<div class=related><article>Read on</article></div>"
+    assert main(f"<body>{plain}{teaser}<div class=comments><p>{'First! ' * 20}</p></div>") == ["Long text of the page"]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = spark.createDataFrame([], DOCS)
     assert near_copies.find_components(none).isEmpty() and repeats.without_repeats(none).isEmpty()
