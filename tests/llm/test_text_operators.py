@@ -236,6 +236,15 @@ def test_containers_named_like_an_aside_keep_the_main_text():
     assert main(f"<body>{plain}{teaser}<div class=comments><p>{'First! ' * 20}</p></div>") == ["Long text of the page"]
 
 
+def test_texts_of_the_template_inside_the_article_are_left_out(spark):
+    texts = [f"text {i} " + "long " * (i + 9) + "end" for i in range(8)]
+    bylines = ["Staff"] * 7 + ["Bo"]
+    pages = [f"<article><div class=by>{by}</div><p>Tip of the day</p><p>{t}</p><p>more {t}</p>{'<p>Read our guide</p>' * (i != 3)}</article>" for i, (by, t) in enumerate(zip(bylines, texts))]
+    assert main_texts(spark, pages) == [f"{by}\n{t}\nmore {t}" for by, t in zip(bylines, texts)]
+    copies = [f"<article><p>{texts[7]}</p><p>{n} readers</p></article>" for n in (5, 6, 7)]
+    assert main_texts(spark, copies) == [f"{texts[7]}\n{n} readers" for n in (5, 6, 7)]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = spark.createDataFrame([], DOCS)
     assert near_copies.find_components(none).isEmpty() and repeats.without_repeats(none).isEmpty()
