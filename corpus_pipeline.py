@@ -26,10 +26,10 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest doc_id."""
-    kept = near_copies.find_components(docs).where("kept").select("doc_id").distinct()
+    kept = near_copies.find_components(docs).where("kept").select("doc_id", F.col("text_hash").alias("_text")).distinct()
     # Repeated rows are one document; rows without doc_id can't be named as copies and stay.
-    known = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    return known.drop("_text").union(docs.where("doc_id is null"))
+    known = docs.withColumn("_text", F.xxhash64("text")).join(kept, ["doc_id", "_text"], "left_semi").dropDuplicates(["doc_id", "_text"])
+    return known.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def unleaked_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,10 +82,11 @@ def node_of(shingles: np.ndarray) -> int | None:
 
 
 def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs (doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, kept, text_hash)`` for each row of ``docs (doc_id, text)``.
 
     ``component_id`` is the smallest doc_id that links lead to, its own
-    included; ``kept`` marks the rows that have it. Documents without words
+    included; ``kept`` marks the rows that have it. ``text_hash``, the text's
+    ``xxhash64``, tells rows that repeat a doc_id apart. Documents without words
     are linked with nothing. Rows that repeat a doc_id stay; rows without
     doc_id never stand for a component that has one, and get a null
     component if it has none.
@@ -156,11 +157,12 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     if not last.isEmpty():
         roots = components(links.union(last))
 
-    linked = signed.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = signed.select("doc_id", "n", "node", "copy").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = linked.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return linked.join(least, "root", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        F.col("copy").alias("text_hash"),
     )
 
 

@@ -106,7 +106,7 @@ def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, location: str) -> DataFrame:
     """Which documents are near copies of each other, by 3-word shingles of which 85 % are shared? One row per document."""
-    return near_copies.find_components(_table(spark, location, "documents"), near_copies.Likeness(words=3, percent=85))
+    return near_copies.find_components(_table(spark, location, "documents"), near_copies.Likeness(words=3, percent=85)).drop("text_hash")
 
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:

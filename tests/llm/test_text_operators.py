@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakecensus.llm import blob_ledger, leaks, near_copies, quality, repeats, token_files, trie_bpe, warc, winnowing, wrappers
 from lakecensus.llm.components import components
 from lakecensus.llm.word_ids import WordIds
@@ -181,6 +182,13 @@ def test_near_copies_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_a_copy_goes_though_its_doc_id_has_another_text(spark):
+    rng = random.Random(8)
+    a, b = " ".join(words(rng, 40)), " ".join(words(rng, 40))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b), (None, a)], DOCS)
+    assert sorted(map(tuple, corpus_pipeline.distinct_texts(spark, docs, "").collect()), key=str) == [(1, a), (2, b), (None, a)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 90)] + [(5, 5)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
