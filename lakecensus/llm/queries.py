@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecensus.llm import blob_ledger, leaks, near_copies, quality, repeats, token_files, trie_bpe, warc, winnowing, wrappers
+from lakecensus.llm import blob_ledger, exact_copies, leaks, near_copies, quality, repeats, token_files, trie_bpe, warc, whitening, winnowing, wrappers
 from lakecensus.session import new_work_dir
 
 # The id that ends each document in the token files.
@@ -150,3 +150,40 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """What is the main text of each web page, without menus, adverts and comments? One row per page."""
     found = wrappers.with_main_text(_table(spark, location, "pages"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def exact_copy_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Which documents have the same text, and which of them stays? One row per document."""
+    return exact_copies.find_copies(_table(spark, location, "documents"))
+
+
+# Embeddings are whitened on a grid, on which their sums are exact: steps per unit, and the place of zero.
+GRID_STEPS, GRID_ZERO = 64, 1_000_000
+COMPONENTS = 16
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """What are the strongest independent components of each embedding? One row per embedding and component.
+
+    Embeddings that are null or hold null or non-finite entries have no row.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    places = F.transform("embedding", lambda c: F.floor(c.cast("double") * GRID_STEPS).cast("long") + GRID_ZERO)
+    vectors = _table(spark, location, "embeddings").where(finite).select("vec_id", places.alias("x"))
+    found, error = whitening.fit(vectors.select("x"), COMPONENTS)
+    if found is None:
+        return spark.createDataFrame([], WHITENED)
+    explained = F.array(*map(F.lit, found.explained))
+    parts = whitening.with_whitened(vectors, "x", found).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
