@@ -35,7 +35,7 @@ from lakecensus.functions.images import (
 # Fields of either relation's row image that the jobs read, parsed in one pass.
 IMAGE_FIELDS = (
     "table_id string, table_name string, table_namespace string, domain string, creator string, "
-    "partition_desc string, commit_op string, committed string, file_ops array<string>"
+    "commit_id string, partition_desc string, commit_op string, committed string, file_ops array<string>"
 )
 
 # Ops a feed change of the log may carry, and the ops a record may carry at all.
@@ -126,7 +126,8 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
     unknown_relation, unknown_op), checked (the record is subject to the
     content checks), in_log (the change belongs to ``L``), has_image,
     before_committed, img (parsed image), before, after, topic, value,
-    landed_at, rank (which delivery of a ``seq`` stands for the change).
+    landed_at, ts_ms (when the change was made), row_id (the catalog row it
+    changes), rank (which delivery of a ``seq`` stands for the change).
     """
     value = F.col("value")
     ok_json = value.isNotNull() & is_json_object(value)
@@ -144,6 +145,7 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
     images = parsed.select(
         "seq", "topic", "value", "landed_at", "relation", "ok_json",
         F.col("env.op").alias("op_letter"),
+        F.col("env.ts_ms").try_cast("bigint").alias("ts_ms"),
         F.when(F.col("ok_json"), image_or_empty(F.col("env.before"))).alias("before"),
         F.when(F.col("ok_json"), image_or_empty(F.col("env.after"))).alias("after"),
     )
@@ -164,7 +166,7 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
         .when(F.col("has_before"), F.col("before"))
         .otherwise(F.lit(EMPTY_OBJECT))
     )
-    return staged.select(
+    typed = staged.select(
         F.lit("feed").alias("source"),
         "seq",
         "relation",
@@ -182,8 +184,15 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
         "topic",
         "value",
         "landed_at",
+        "ts_ms",
         delivery_rank(F.col("topic"), F.col("value")).alias("rank"),
     )
+    return typed.withColumn("row_id", _row_id())
+
+
+def _row_id() -> Column:
+    """The id of the catalog row that a change describes: its commit_id or table_id."""
+    return F.when(F.col("relation") == schemas.COMMIT_RELATION, F.col("img.commit_id")).otherwise(F.col("img.table_id"))
 
 
 def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: DataFrame) -> DataFrame:
@@ -194,13 +203,14 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
     """
     null_s = F.lit(None).cast("string")
 
-    def img(table_id, name, ns, domain, creator, part, op, committed, files) -> Column:
+    def img(table_id, name, ns, domain, creator, commit, part, op, committed, files) -> Column:
         return F.struct(
             table_id.alias("table_id"),
             name.alias("table_name"),
             ns.alias("table_namespace"),
             domain.alias("domain"),
             creator.alias("creator"),
+            commit.alias("commit_id"),
             part.alias("partition_desc"),
             op.alias("commit_op"),
             committed.alias("committed"),
@@ -224,6 +234,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
             null_s.alias("topic"),
             F.to_json(F.struct("*")).alias("value"),
             F.lit(None).cast("timestamp").alias("landed_at"),
+            F.lit(None).cast("bigint").alias("ts_ms"),
             delivery_rank(null_s, null_s).alias("rank"),
         ]
 
@@ -232,7 +243,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
             schemas.COMMIT_RELATION,
             img(
                 F.col("table_id"), null_s, null_s, null_s, null_s,
-                F.col("partition_desc"), F.col("commit_op"),
+                F.col("commit_id"), F.col("partition_desc"), F.col("commit_op"),
                 F.lower(F.col("committed").cast("string")), F.col("file_ops"),
             ),
         )
@@ -242,11 +253,11 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
             schemas.TABLE_RELATION,
             img(
                 F.col("table_id"), F.col("table_name"), F.col("table_namespace"), F.col("domain"),
-                F.col("creator"), null_s, null_s, null_s, F.lit(None).cast("array<string>"),
+                F.col("creator"), null_s, null_s, null_s, null_s, F.lit(None).cast("array<string>"),
             ),
         )
     )
-    return commits.unionByName(tables)
+    return commits.unionByName(tables).withColumn("row_id", _row_id())
 
 
 def with_content_checks(typed: DataFrame) -> DataFrame:
@@ -310,16 +321,18 @@ def _narrow_fields() -> list[Column]:
     ]
 
 
-def distinct_changes(checked: DataFrame) -> DataFrame:
+def distinct_changes(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One narrow typed row per change (source, seq), repeats resolved.
 
+    ``keep`` names further columns of ``checked`` that the caller needs.
+
     Each record is parsed, checked and reduced map-side, so the shuffle that
     groups deliveries by ``seq`` moves ~100-byte rows, never the JSON text
     or the file lists; repeated deliveries also combine before it.
     """
     return (
         checked.groupBy("source", "seq")
-        .agg(F.max_by(F.struct(*_narrow_fields()), "rank").alias("c"), F.min("landed_at").alias("landed_at"))
+        .agg(F.max_by(F.struct(*_narrow_fields(), *keep), "rank").alias("c"), F.min("landed_at").alias("landed_at"))
         .select("source", "seq", "c.*", "landed_at")
     )
 

@@ -33,6 +33,7 @@ from lakecensus.operators.scans import with_chunk
 
 PARTITION_KEY = ["table_id", "partition_desc"]
 MEASURES = ["file_counts", "file_total_size", "file_base_count", "file_base_size"]
+SAVED_BASE = "struct<files:bigint,bytes:bigint>"
 
 
 def partition_assets_history(effective: DataFrame, boundaries: list[int] | None = None) -> DataFrame:
@@ -44,19 +45,24 @@ def partition_assets_history(effective: DataFrame, boundaries: list[int] | None
     """
     if boundaries:
         return _chunked_fold(effective, boundaries)
+    return _fold(effective.withColumn("saved", F.lit(None).cast(SAVED_BASE)))
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    """The fold as plain windows. A row of kind 'saved' sets a partition's measures: its base is in ``saved``, null on changes."""
     running = Window.partitionBy(*PARTITION_KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     retract = F.col("kind") == "retract"
-    floorable = ~retract
+    floorable = F.col("kind").isin("append", "compact")
     signed_n = F.when(retract, -F.col("n_files")).otherwise(F.col("n_files"))
     signed_s = F.when(retract, -F.col("n_bytes")).otherwise(F.col("n_bytes"))
 
-    step1 = effective.select(
-        *PARTITION_KEY, "seq", "kind", "n_files", "n_bytes",
+    step1 = rows.select(
+        *PARTITION_KEY, "seq", "kind", "n_files", "n_bytes", "saved",
         F.sum(signed_n).over(running).alias("p_files"),
         F.sum(signed_s).over(running).alias("p_bytes"),
     )
     step2 = step1.select(
-        *PARTITION_KEY, "seq", "kind", "n_files", "n_bytes",
+        *PARTITION_KEY, "seq", "kind", "n_files", "n_bytes", "saved",
         (F.col("p_files") - F.least(F.lit(0), F.coalesce(F.min(F.when(floorable, F.col("p_files"))).over(running), F.lit(0))))
         .alias("file_counts"),
         (F.col("p_bytes") - F.least(F.lit(0), F.coalesce(F.min(F.when(floorable, F.col("p_bytes"))).over(running), F.lit(0))))
@@ -64,12 +70,12 @@ def partition_assets_history(effective: DataFrame, boundaries: list[int] | None
     )
     compact = F.col("kind") == "compact"
     adds_to_base = compact | ((F.col("kind") == "append") & (F.col("file_counts") != 0))
-    reset = compact | (F.col("file_counts") == 0)
+    reset = compact | (F.col("file_counts") == 0) | F.col("saved").isNotNull()
     step3 = step2.select(
         *PARTITION_KEY, "seq", "file_counts", "file_total_size",
         F.sum(F.when(reset, 1).otherwise(0)).over(running).alias("epoch"),
-        F.when(adds_to_base, F.col("n_files")).otherwise(F.lit(0)).alias("base_n"),
-        F.when(adds_to_base, F.col("n_bytes")).otherwise(F.lit(0)).alias("base_s"),
+        F.coalesce("saved.files", F.when(adds_to_base, F.col("n_files")), F.lit(0)).alias("base_n"),
+        F.coalesce("saved.bytes", F.when(adds_to_base, F.col("n_bytes")), F.lit(0)).alias("base_s"),
     )
     in_epoch = Window.partitionBy(*PARTITION_KEY, "epoch").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     step4 = step3.select(
@@ -84,6 +90,31 @@ def partition_assets_history(effective: DataFrame, boundaries: list[int] | None
     ).select(*[F.col(c).cast("bigint") if c in MEASURES else F.col(c) for c in PARTITION_KEY + ["seq"] + MEASURES])
 
 
+def continue_partitions(saved: DataFrame, changes: DataFrame) -> DataFrame:
+    """Saved partition measures after new effective changes, which apply in the order they landed.
+
+    ``saved`` has the measures, ``n_applied`` (changes applied so far) and ``last_seq``
+    of each partition; ``changes`` are effective changes with ``landed_at``. Only
+    partitions with a change are returned; new ones start at 0.
+    """
+    order = lambda landed, seq: F.struct(landed.alias("landed_at"), seq.alias("seq")).alias("seq")
+    # One struct for the partition: it also joins where the description is null.
+    changes, saved = (df.withColumn("_partition", F.struct(*PARTITION_KEY)) for df in (changes, saved))
+    begun = saved.join(changes.select("_partition"), "_partition", "left_semi").select(
+        *PARTITION_KEY, order(F.lit(None).cast("timestamp"), F.col("last_seq")), F.lit("saved").alias("kind"),
+        F.col("file_counts").alias("n_files"), F.col("file_total_size").alias("n_bytes"),
+        F.struct(F.col("file_base_count").alias("files"), F.col("file_base_size").alias("bytes")).alias("saved"), "n_applied",
+    )
+    added = changes.select(
+        *PARTITION_KEY, order(F.col("landed_at"), F.col("seq")), "kind", "n_files", "n_bytes",
+        F.lit(None).cast(SAVED_BASE).alias("saved"), F.lit(1).cast("bigint").alias("n_applied"),
+    )
+    rows = begun.union(added)
+    applied = rows.groupBy(F.struct(*PARTITION_KEY).alias("_partition")).agg(F.sum("n_applied").alias("n_applied"))
+    now = partition_assets(_fold(rows)).withColumn("_partition", F.struct(*PARTITION_KEY))
+    return now.join(applied, "_partition").select(*PARTITION_KEY, *MEASURES, "n_applied", F.col("last_seq.seq").alias("last_seq"))
+
+
 def partition_assets(history: DataFrame) -> DataFrame:
     """Each partition's last state, with the seq of its last effective change."""
     last = F.max_by(F.struct(*MEASURES), "seq")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecensus import schemas
-from lakecensus.operators import changes, groups, partitions, reports, tables, upserts
+from lakecensus.operators import changes, charges, groups, partitions, replica, reports, tables, upserts
 from lakecensus.plans.pipeline import AssetPipeline, CatalogInputs, load_inputs, load_snapshots
 from lakecensus.session import new_work_dir
 from lakecensus.sinks import reports as sink
@@ -299,6 +299,68 @@ def rollup_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return reports.rollup_reconciliation(p.group_assets_all_levels, p.table_assets)
 
 
+# -- the catalog as it stands ----------------------------------------------
+
+def _written_contested(p: AssetPipeline, folder: str) -> DataFrame:
+    """The changes whose deliveries differ, written so that Spark knows how few they are."""
+    contested = replica.contested_changes(p.typed)
+    contested.write.parquet(f"{folder}/contested")
+    return contested.sparkSession.read.schema(contested.schema).parquet(f"{folder}/contested")
+
+
+def replica_tables(spark: SparkSession, location: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Both catalog relations after the whole change log, written below ``folder`` as one table each."""
+    p = _pipeline(spark, location)
+    feed = replica.log_changes(p.typed_feed, _written_contested(p, folder))
+    relations = {
+        schemas.COMMIT_RELATION: replica.living_commits(feed, p.inputs.commit_snapshot),
+        schemas.TABLE_RELATION: replica.living_tables(feed, p.inputs.table_info_snapshot),
+    }
+    for name, rows in relations.items():
+        rows.write.parquet(f"{folder}/{name}")
+    commits, tables_now = [spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in relations.items()]
+    return commits, tables_now
+
+
+def catalog_replica(spark: SparkSession, location: str) -> DataFrame:
+    """Every row of both catalog relations as it stands at the end of the change log."""
+    commits, tables_now = replica_tables(spark, location, new_work_dir(spark, "replica"))
+    named = [
+        rows.select(F.lit(relation).alias("relation"), F.col(key).alias("row_id"), *[c for c in rows.columns if c != "commit_id"])
+        for rows, relation, key in ((commits, schemas.COMMIT_RELATION, "commit_id"), (tables_now, schemas.TABLE_RELATION, "table_id"))
+    ]
+    return named[0].unionByName(named[1], allowMissingColumns=True)
+
+
+def removable_files(spark: SparkSession, location: str) -> DataFrame:
+    """Data files that only deleted commits name, for a clean-up of the storage."""
+    p = _pipeline(spark, location)
+    log = replica.log_changes(p.typed, _written_contested(p, new_work_dir(spark, "removable-files")))
+    commits = log.where(F.col("relation") == schemas.COMMIT_RELATION)
+    return replica.removable_files(commits.select("seq", "op", "row_id", F.col("img.file_ops").alias("file_ops")))
+
+
+def live_commit_recount(spark: SparkSession, location: str) -> DataFrame:
+    """How far each table's reported files and bytes have drifted from the commits that still exist."""
+    p = AssetPipeline(load_inputs(spark, location), keep=("row_id",))
+    return replica.live_commit_recount(p.changes, tables.table_file_assets(p.table_numbers))
+
+
+def compaction_plan(spark: SparkSession, location: str) -> DataFrame:
+    """Small files of every partition, grouped into compaction tasks of about 128 MiB."""
+    commits, _ = replica_tables(spark, location, new_work_dir(spark, "compaction-plan"))
+    return replica.compaction_plan(commits)
+
+
+def storage_chargeback(spark: SparkSession, location: str) -> DataFrame:
+    """Byte-hours and tables per day and domain since the snapshot."""
+    p = AssetPipeline(load_inputs(spark, location), keep=("ts_ms",))
+    marks = catalog.read_table(spark, location, "snapshot_marks", schemas.SNAPSHOT_MARKS)
+    since = marks.agg(F.max(F.unix_micros("taken_at"))).first()[0] or 0
+    times = p.changes.where((F.col("source") == "feed") & F.col("in_log")).select("seq", "ts_ms")
+    return charges.storage_chargeback(p.table_assets_history, times, since, p.seq_boundaries)
+
+
 # -- as of a log position -------------------------------------------------
 
 def table_assets_as_of(spark: SparkSession, location: str, position: int) -> DataFrame:

@@ -76,7 +76,8 @@ class AssetPipeline:
 
     Built from catalog inputs, or from already typed changes (one narrow row
     per change, as :func:`changes.distinct_changes` makes them) when the
-    caller keeps its own change history, as the incremental jobs do.
+    caller keeps its own change history, as the incremental jobs do. ``keep``
+    names columns that ``changes`` holds beside the usual ones: ``row_id``, ``ts_ms``.
     """
 
     def __init__(
@@ -84,8 +85,10 @@ class AssetPipeline:
         inputs: CatalogInputs | None = None,
         typed_changes: DataFrame | None = None,
         rows_per_chunk: int = scans.ROWS_PER_CHUNK,
+        keep: tuple[str, ...] = (),
     ):
         self.inputs = inputs
+        self.keep = keep
         self.rows_per_chunk = rows_per_chunk
         if typed_changes is not None:
             self.__dict__["changes"] = typed_changes
@@ -126,7 +129,7 @@ class AssetPipeline:
         """
         spark = self.checked.sparkSession
         checkpoint_root(spark)
-        return changes.distinct_changes(self.checked).checkpoint(eager=True)
+        return changes.distinct_changes(self.checked, self.keep).checkpoint(eager=True)
 
     @cached_property
     def table_changes(self) -> DataFrame:

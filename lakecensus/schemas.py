@@ -63,15 +63,8 @@ def group_report(key: str) -> T.StructType:
     return _struct((key, S), *[(c, L) for c in GROUP_NUMBERS])
 
 
-# Fields of a table_info row image that the jobs read.
-TABLE_IMAGE = "table_id string, table_name string, table_namespace string, domain string, creator string"
-
-# Fields of a data_commit_info row image that the jobs read. committed is read
-# as text so that a JSON boolean and the text "true" parse alike.
-COMMIT_IMAGE = "table_id string, partition_desc string, commit_op string, committed string, file_ops array<string>"
-
-# The change envelope: the operation letter and both row images as raw JSON text.
-ENVELOPE = "op string, before string, after string"
+# The change envelope: the operation letter, the time of the change, and both row images as raw JSON text.
+ENVELOPE = "op string, before string, after string, ts_ms string"
 
 # The two relations a change may describe.
 TABLE_RELATION = "table_info"
