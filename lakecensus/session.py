@@ -55,3 +55,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, sorted; none if there is no such path."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not path_exists(spark, path):
+        return []
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory())
