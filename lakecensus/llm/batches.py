@@ -35,5 +35,7 @@ def with_computed(df: DataFrame, inputs: Sequence[str], schema: str, start: Call
             values = compute(*[batch.column(i).to_pylist() for i in range(len(inputs))])
             made = [pa.array(v, type=f.type) for v, f in zip(values, wanted)]
             yield pa.RecordBatch.from_arrays(batch.columns[len(inputs):] + made, names=out.names)
+        # Python processes outlive their tasks: what a task no longer needs goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return read.mapInArrow(run, out)

@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds.shared(definition)
+        words = WordIds.for_task(definition)
         shard, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         store, root = fs.FileSystem.from_uri(folder)
         keys, lengths, end = [], [np.zeros(1, np.uint64)], np.array([end_id], "<u4").tobytes()

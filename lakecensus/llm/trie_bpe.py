@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable
+from copy import copy
 from os.path import commonprefix
 from pathlib import Path
 
@@ -71,12 +72,14 @@ class TrieBpe:
         self.pieces: dict[str, bytes] = {}
 
     @classmethod
-    def shared(cls, definition: str) -> "TrieBpe":
-        """The instance of this process, kept between tasks."""
+    def for_task(cls, definition: str) -> "TrieBpe":
+        """An instance with the vocabulary that this process keeps between tasks, and stores of its own, which go when the task ends."""
         key = hashlib.sha256(definition.encode()).hexdigest()
         if key not in cls._shared:
             cls._shared[key] = cls(definition)
-        return cls._shared[key]
+        own = copy(cls._shared[key])
+        own.words, own.pieces, own.follows = {}, {}, {}
+        return own
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -181,7 +184,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def start():
-        encoder = TrieBpe.shared(definition)
+        encoder = TrieBpe.for_task(definition)
         return lambda texts: (encoder.encode(t or "" for t in texts),)
 
     return with_computed(docs, [text], f"{ids} binary", start)
@@ -192,7 +195,7 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "ids", text: str =
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def start():
-        decoder = TrieBpe.shared(definition)
+        decoder = TrieBpe.for_task(definition)
         return lambda rows: ([decoder.decode(r or b"") for r in rows],)
 
     return with_computed(df, [ids], f"{text} string", start)
@@ -203,7 +206,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text",
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def start():
-        coder = TrieBpe.shared(definition)
+        coder = TrieBpe.for_task(definition)
 
         def both(texts: list[str | None]) -> tuple[list[bytes], list[str]]:
             encoded = coder.encode(t or "" for t in texts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
+from copy import copy
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -37,12 +38,14 @@ class WordIds:
         self.known: dict[str, bytes] = {"": b""}
 
     @classmethod
-    def shared(cls, definition: str) -> "WordIds":
-        """The instance of this process, kept between tasks."""
+    def for_task(cls, definition: str) -> "WordIds":
+        """An instance with the tokenizer that this process keeps between tasks, and a store of its own, which goes when the task ends."""
         key = hashlib.sha256(definition.encode()).hexdigest()
         if key not in cls._shared:
             cls._shared[key] = cls(definition)
-        return cls._shared[key]
+        own = copy(cls._shared[key])
+        own.known = {"": b""}
+        return own
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
