@@ -20,17 +20,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecensus.llm.batches import with_computed
 from lakecensus.llm.components import components
+from lakecensus.llm.prefilter import maybe_in
 from lakecensus.session import new_work_dir
 
 SLOTS = 1 << 20
 BANDS, ROWS = 42, 6  # at a similarity of 0.8, three in a million pairs share no band
 SEED = 20_011
-FILTER_BITS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     places = known.agg(F.min(F.struct("copy", "doc_id")).alias("at")).join(members, "node", "left_semi")
     places = stored(places, "places")
     at = (copy == F.col("at.copy")) & docs["doc_id"].eqNullSafe(F.col("at.doc_id"))
-    texts = _maybe_in(docs, copy, places.select("at.copy")).join(places, at).select("node", "text")
+    texts = maybe_in(docs, copy, places.select("at.copy")).join(places, at).select("node", "text")
     sets = with_computed(texts, ["text"], "n long, shingles array<long>", lambda: _sets(Signer(like.words)), keep_inputs=False)
     sets = stored(sets.dropDuplicates(["node"]), "sets")
 
@@ -167,20 +167,6 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     )
 
 
-def _maybe_in(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``key`` may be one of the numbers in ``wanted``, without a shuffle: all of those, and few others.
-
-    Each number is a bit in a bitmap of ``FILTER_BITS``, so what is broadcast has a fixed size. A full bitmap only costs work.
-    """
-    bit_of = lambda number: F.pmod(number, F.lit(FILTER_BITS)) + 1
-    bit = bit_of(F.col(wanted.columns[0]))
-    maps = wanted.groupBy(F.bitmap_bucket_number(bit).alias("_map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
-    place = F.bitmap_bit_position(bit_of(key))
-    byte = F.conv(F.hex(F.substring("_bits", (F.col("_place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    dealt = df.withColumn("_map", F.bitmap_bucket_number(bit_of(key))).withColumn("_place", place)
-    return dealt.join(F.broadcast(maps), "_map").where(F.getbit(byte, (F.col("_place") % 8).cast("int")) == 1).select(df.columns)
-
-
 def _sets(signer: Signer):
     def run(texts: list[str]) -> tuple[list, list]:
         sets = list(map(signer.shingles, texts))

@@ -5,8 +5,9 @@ the one with the least hash. Strings that are equal name the same gram, at the
 same place, so only runs of strings whose gram occurs again can hold a
 repeat. A run whose whole text occurs again is repeated throughout. In the
 others, each string holds the gram and half of the remaining length on its
-left or on its right; where that half occurs again too, at the borders of
-repeated passages, strings are compared one by one.
+left or on its right. Where that half occurs again too, at the borders of
+repeated passages, neighbouring strings are compared by what they have in common,
+and those that are left one by one.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecensus.llm.batches import with_computed
+from lakecensus.llm.prefilter import maybe_in
 from lakecensus.session import new_work_dir
 
 LENGTH = 400
 GRAM = 64
+BLOCK = 24  # neighbouring strings that are looked at together first; divides half of what a string has beside its gram
 PIECE = 1 << 22  # strings of a text that are worked on at once
 BASE = 0xD6E8FEB86659FD93  # odd, so that it has an inverse modulo 2**64
 # Hashes that only sort out what can't match have 32 bits; those that decide have 64.
@@ -101,16 +104,24 @@ def _runs_of(length: int, gram: int):
     return run
 
 
-def _strings_of(length: int):
-    """Each single string in the given stretches of starts."""
+def _blocks_of(length: int, block: int):
+    """The strings in the given stretches of starts, in blocks of neighbours.
+
+    A block is set by its distance from the gram, so equal strings lie in
+    like blocks. ``core`` hashes what all strings of a full block have in common.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, text, stretches in zip(*[c.to_pylist() for c in batch.columns]):
                 hasher = Hasher(text.encode())
                 starts = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in stretches])
-                hashed = hasher.of(starts, starts + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), node)), pa.array(hashed), pa.array(starts.astype(np.int32))], names=["node", "string", "first"])
+                places = np.repeat([s["place"] for s in stretches], [s["last"] + 1 - s["first"] for s in stretches])
+                highest = places - (places - starts) // block * block
+                new = np.flatnonzero(np.append(True, (highest[1:] != highest[:-1]) | (starts[1:] != starts[:-1] + 1)))
+                core = hasher.of(highest[new], highest[new] - block + 1 + length).view(np.int64)
+                strings = pa.ListArray.from_arrays(np.append(new, len(starts)).astype(np.int32), pa.array(hasher.of(starts, starts + length).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(new), node)), pa.array(core), pa.array(starts[new].astype(np.int32)), strings], names=["node", "core", "first", "strings"])
 
     return run
 
@@ -138,14 +149,20 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
     middle = F.col("place") - (length - gram) // 2
     halves = kinds.join(several, "gram", "left_semi").select("node", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("left").alias("half"), F.col("first"), F.least("last", middle).alias("last")),
-        F.struct(F.lit(1).alias("side"), F.col("right").alias("half"), F.greatest("first", middle + 1).alias("first"), F.col("last")),
+        F.struct(F.lit(0).alias("side"), F.col("left").alias("half"), F.col("first"), F.least("last", middle).alias("last"), F.col("place")),
+        F.struct(F.lit(1).alias("side"), F.col("right").alias("half"), F.greatest("first", middle + 1).alias("first"), F.col("last"), F.col("place")),
     )).alias("s")).select("node", "s.*").where("first <= last")
     shared = halves.groupBy("side", "half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("side", "half")
-    unsure = halves.join(shared, ["side", "half"], "left_semi").groupBy("node").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
+    unsure = halves.join(shared, ["side", "half"], "left_semi").groupBy("node").agg(F.collect_list(F.struct("first", "last", "place")).alias("stretches"))
     # Copies of a text are repeated throughout already; one of them stands for the others.
     once = texts.join(unsure, "node").groupBy("node").agg(F.any_value("text").alias("text"), F.any_value("stretches").alias("stretches"))
-    strings = stored(once.mapInArrow(_strings_of(length), "node long, string long, first int"), "strings")
+    block = max(1, min(BLOCK, (length - gram) // 2))
+    blocks = stored(once.mapInArrow(_blocks_of(length, block), "node long, core long, first int, strings array<long>"), "blocks")
+    # Most blocks have a core of their own, and so no string that occurs again.
+    cores = stored(blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "cores")
+    near = maybe_in(blocks, F.col("core"), cores).join(cores, "core", "left_semi")
+    strings = near.select("node", "first", F.posexplode("strings").alias("n", "string")).select("node", "string", (F.col("first") + F.col("n")).alias("first"))
+    strings = stored(strings, "strings")
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     single = strings.join(twice, "string", "left_semi").select("node", "first", (F.col("first") + length).alias("end"))
     spans = F.struct(F.col("first").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
