@@ -6,8 +6,8 @@ same place, so only runs of strings whose gram occurs again can hold a
 repeat. A run whose whole text occurs again is repeated throughout. In the
 others, each string holds the gram and half of the remaining length on its
 left or on its right. Where that half occurs again too, at the borders of
-repeated passages, neighbouring strings are compared by what they have in common,
-and those that are left one by one.
+repeated passages, blocks of neighbouring strings are compared, and one by one those
+strings whose blocks have much in common but not all.
 """
 
 from __future__ import annotations
@@ -108,7 +108,8 @@ def _blocks_of(length: int, block: int):
     """The strings in the given stretches of starts, in blocks of neighbours.
 
     A block is set by its distance from the gram, so equal strings lie in
-    like blocks. ``core`` hashes what all strings of a full block have in common.
+    like blocks. ``core`` hashes what all strings of a full block have in common,
+    ``whole`` all of its text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +120,13 @@ def _blocks_of(length: int, block: int):
                 places = np.repeat([s["place"] for s in stretches], [s["last"] + 1 - s["first"] for s in stretches])
                 highest = places - (places - starts) // block * block
                 new = np.flatnonzero(np.append(True, (highest[1:] != highest[:-1]) | (starts[1:] != starts[:-1] + 1)))
-                core = hasher.of(highest[new], highest[new] - block + 1 + length).view(np.int64)
+                ends = np.append(new[1:], len(starts))
+                first, last, highest = starts[new], starts[ends - 1], highest[new]
+                core = hasher.of(highest, highest - block + 1 + length).view(np.int64)
+                whole = (hasher.of(first, last + length) + (highest - first).astype(np.uint64)).view(np.int64)
                 strings = pa.ListArray.from_arrays(np.append(new, len(starts)).astype(np.int32), pa.array(hasher.of(starts, starts + length).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(new), node)), pa.array(core), pa.array(starts[new].astype(np.int32)), strings], names=["node", "core", "first", "strings"])
+                places = [pa.array(p.astype(np.int32)) for p in (first, last)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(new), node)), pa.array(core), pa.array(whole), *places, strings], names=["node", "core", "whole", "first", "last", "strings"])
 
     return run
 
@@ -157,16 +162,19 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     # Copies of a text are repeated throughout already; one of them stands for the others.
     once = texts.join(unsure, "node").groupBy("node").agg(F.any_value("text").alias("text"), F.any_value("stretches").alias("stretches"))
     block = max(1, min(BLOCK, (length - gram) // 2))
-    blocks = stored(once.mapInArrow(_blocks_of(length, block), "node long, core long, first int, strings array<long>"), "blocks")
-    # Most blocks have a core of their own, and so no string that occurs again.
-    cores = stored(blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "cores")
-    near = maybe_in(blocks, F.col("core"), cores).join(cores, "core", "left_semi")
-    strings = near.select("node", "first", F.posexplode("strings").alias("n", "string")).select("node", "string", (F.col("first") + F.col("n")).alias("first"))
+    blocks = stored(once.mapInArrow(_blocks_of(length, block), "node long, core long, whole long, first int, last int, strings array<long>"), "blocks")
+    alike = blocks.groupBy("whole").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("whole")
+    covered = blocks.select("node", "whole", "first", (F.col("last") + length).alias("end")).join(alike, "whole", "left_semi").drop("whole")
+    # Strings are compared only where blocks share a core and differ beside it; of equal blocks, one stands for all.
+    mixed = blocks.groupBy("core").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least != most").select("core")
+    mixed = stored(mixed, "mixed")
+    kinds = maybe_in(blocks, F.col("core"), mixed).join(mixed, "core", "left_semi").dropDuplicates(["whole"])
+    strings = kinds.select("node", "first", F.posexplode("strings").alias("n", "string")).select("node", "string", (F.col("first") + F.col("n")).alias("first"))
     strings = stored(strings, "strings")
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     single = strings.join(twice, "string", "left_semi").select("node", "first", (F.col("first") + length).alias("end"))
     spans = F.struct(F.col("first").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
-    return throughout.union(single).groupBy("node").agg(F.collect_list(spans).alias("spans"))
+    return throughout.union(covered).union(single).groupBy("node").agg(F.collect_list(spans).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
