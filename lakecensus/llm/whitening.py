@@ -225,15 +225,17 @@ def fit(vectors: DataFrame, components: int) -> tuple[Whitening | None, float |
     The error is the largest difference between an entry of the whitened
     vectors' covariance and the identity. Directions without variance
     are left out, so there may be fewer than ``components``; without any variance there
-    is no whitening. All vectors must have one length.
+    is no whitening. Vectors that are null or empty, or of another length than most, don't count.
     """
     spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "whitening")
     vectors.toDF("x").distinct().write.parquet(folder)
     distinct = spark.read.parquet(folder)
-    first = distinct.select(F.size("x")).first()
-    if first is None:
+    lengths = distinct.groupBy(F.size("x").alias("size")).count().where("size > 0")
+    usual = lengths.orderBy(F.desc("count"), F.desc("size")).first()
+    if usual is None:
         return None, None
-    size = first[0]
+    size = usual["size"]
+    distinct = distinct.where(F.size("x") == size)
     counted = _total(distinct, size, lambda m: np.append(m.sum(axis=0), len(m)), "long")
     found = Whitening(int(counted[-1]), counted[:-1], np.empty((size, 0)), np.empty(0), 0.0)
     main, upper, turn = bidiagonal(_triangle(distinct, size, found.centred))
@@ -253,7 +255,9 @@ def with_whitened(df: DataFrame, column: str, by: Whitening) -> DataFrame:
 
     ``deviation`` is the vector's squared distance from the mean, times the
     square of the number of rows fitted on, as an exact whole number; null where that exceeds a long.
+    Rows without a vector of the fitted length are left out.
     """
+    df = df.where(F.size(column) == len(by.sums))
     held = df.sparkSession.sparkContext.broadcast(by)
 
     def start():

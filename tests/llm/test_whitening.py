@@ -65,8 +65,9 @@ def test_without_variance_there_is_no_whitening(spark, rows):
 
 
 def test_one_direction_has_one_component(spark):
-    found, error = whitening.fit(spark.createDataFrame([([i, 2 * i],) for i in [1, 2, 2, 3]], "x array<long>"), 16)
+    rows = [([i, 2 * i],) for i in [1, 2, 2, 3]] + [(None,), ([],), ([1, 2, 3],)]  # the last three don't count
+    found, error = whitening.fit(spark.createDataFrame(rows, "x array<long>"), 16)
     assert found.rows == 3 and len(found.variances) == 1 and error < 1e-12
     # A deviation beyond a long is null.
-    far = spark.createDataFrame([(1, [2, 4], "kept"), (2, [1 << 40, 0], None)], "vec_id long, x array<long>, whitened string")
+    far = spark.createDataFrame([(1, [2, 4], "kept"), (2, [1 << 40, 0], None), (3, None, None), (4, [1], None)], "vec_id long, x array<long>, whitened string")
     assert {r["vec_id"]: r["deviation"] for r in whitening.with_whitened(far, "x", found).collect()} == {1: 0, 2: None}
