@@ -97,6 +97,32 @@ def entry_sizes(file_ops: Column) -> Column:
     return F.transform(inners, lambda x: parse_size(field(x, 3)))
 
 
+def entries(file_ops: Column, names: tuple[str, ...] = ("path", "action", "size")) -> Column:
+    """The fields ``names`` of every entry of a file list, in order; the size is null where it is no number.
+
+    Each step is a transform of its own, so that an entry is decoded and cut
+    once, also where a caller filters by its parts.
+    """
+    inners = F.transform(F.transform(file_ops, decoded_text), inner_text)
+    places = {"path": 1, "action": 2, "size": 3}
+    texts = F.transform(inners, lambda x: F.struct(*[field(x, places[n]).alias(n) for n in names]))
+    return F.transform(texts, lambda x: F.struct(*[(parse_size(x[n]) if n == "size" else x[n]).alias(n) for n in names]))
+
+
+def bad_entries(file_ops: Column) -> Column:
+    """Place, reason and text of the entries of a file list that cannot be decoded."""
+    sized = F.zip_with(file_ops, entry_sizes(file_ops), lambda e, n: F.struct(e.alias("entry"), n.alias("size")))
+    judged = F.transform(
+        sized,
+        lambda x, i: F.struct(
+            i.alias("pos"),
+            F.when(x["size"].isNull(), entry_problem(decoded_text(x["entry"]), x["size"])).alias("reason"),
+            x["entry"].alias("entry"),
+        ),
+    )
+    return F.filter(judged, lambda x: x["reason"].isNotNull())
+
+
 def files_bytes(file_ops: Column) -> Column:
     """Sum of entry sizes; 0 for an empty list, null when any entry is bad."""
     return F.when(

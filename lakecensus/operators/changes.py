@@ -358,11 +358,12 @@ def project_commit_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def commit_changes_with_files(checked: DataFrame) -> DataFrame:
-    """As :func:`project_commit_changes`, each change once, with its file list.
+def commit_changes_with_files(checked: DataFrame, files: Column | None = None) -> DataFrame:
+    """As :func:`project_commit_changes`, each change once, with its file list as ``file_ops``.
 
     The record standing for a change is chosen among all its deliveries
-    first; only then are commit changes of the log kept.
+    first; only then are commit changes of the log kept. ``files`` replaces
+    the list by what a caller needs of it, before the shuffle.
     """
     img = F.col("img")
     is_commit = F.col("in_log") & (F.col("relation") == schemas.COMMIT_RELATION) & F.col("has_image")
@@ -374,7 +375,7 @@ def commit_changes_with_files(checked: DataFrame) -> DataFrame:
         img["commit_op"].alias("commit_op"),
         flag_true(img["committed"]).alias("committed"),
         F.col("before_committed"),
-        F.when(is_commit, img["file_ops"]).alias("file_ops"),
+        F.when(is_commit, img["file_ops"] if files is None else files).alias("file_ops"),
         F.col("reason"),
         F.col("n_files"),
         F.col("n_bytes"),
@@ -436,37 +437,27 @@ def reject_changes(checked: DataFrame) -> DataFrame:
     )
 
 
-def _entries(commits: DataFrame) -> DataFrame:
-    """One row per file entry: its decoded text, inner text and size."""
-    exploded = commits.select(
-        "seq", "table_id", "partition_desc", F.posexplode("file_ops").alias("pos", "entry")
-    )
-    decoded = exploded.select("*", fe.decoded_text(F.col("entry")).alias("text"))
-    inner = decoded.select("*", fe.inner_text(F.col("text")).alias("inner"))
-    return inner.select("*", fe.parse_size(fe.field(F.col("inner"), 3)).alias("size"))
-
+def decode_file_manifest(
+    checked: DataFrame, fields: tuple[str, ...] = ("path", "action", "size"), additions: bool = False
+) -> DataFrame:
+    """One row per file entry of every valid commit change, or only of committed ``additions``.
 
-def decode_file_manifest(commits: DataFrame) -> DataFrame:
-    """One row per file entry of every valid commit change."""
-    valid = commits.filter(F.col("reason").isNull() & F.col("table_id").isNotNull())
-    return _entries(valid).select(
-        "seq",
-        "table_id",
-        "partition_desc",
-        F.col("pos").cast("int").alias("pos"),
-        fe.field(F.col("inner"), 1).alias("path"),
-        fe.field(F.col("inner"), 2).alias("action"),
-        "size",
+    Entries are decoded where the records are read, so that the shuffle which
+    picks one delivery per change moves the wanted ``fields``, not encoded lists.
+    """
+    entries = F.when(F.col("reason").isNull(), fe.entries(F.col("img.file_ops"), fields))
+    commits = commit_changes_with_files(checked, entries)
+    valid = committed_additions(commits) if additions else commits.filter(F.col("reason").isNull())
+    return (
+        valid.filter(F.col("table_id").isNotNull())
+        .select("seq", "table_id", "partition_desc", F.posexplode("file_ops").alias("pos", "e"))
+        .select("seq", "table_id", "partition_desc", "pos", "e.*")
     )
 
 
-def invalid_file_entries(commits: DataFrame) -> DataFrame:
-    """Every file entry that cannot be decoded, with the reason."""
-    entries = _entries(commits.filter(F.col("file_ops").isNotNull()))
-    return entries.select(
-        "seq",
-        "table_id",
-        F.col("pos").cast("int").alias("pos"),
-        fe.entry_problem(F.col("text"), F.col("size")).alias("reason"),
-        "entry",
-    ).filter(F.col("reason").isNotNull())
+def invalid_file_entries(checked: DataFrame) -> DataFrame:
+    """Every file entry of the log's commit changes that cannot be decoded, with the reason."""
+    commits = commit_changes_with_files(checked, fe.bad_entries(F.col("img.file_ops")))
+    return commits.select("seq", "table_id", F.explode("file_ops").alias("e")).select(
+        "seq", "table_id", "e.pos", "e.reason", "e.entry"
+    )

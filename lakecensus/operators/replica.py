@@ -79,11 +79,7 @@ def living_tables(feed_changes: DataFrame, table_info_snapshot: DataFrame) -> Da
 
 def _file_entries(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per Base64 entry of ``file_ops``: path, action and size, the size null where it is no number."""
-    # Each step is a transform of its own, so that an entry is decoded and cut once, also where a caller filters by its parts.
-    inner = F.transform(F.transform("file_ops", fe.decoded_text), fe.inner_text)
-    fields = F.transform(inner, lambda x: F.struct(fe.field(x, 1).alias("path"), fe.field(x, 2).alias("action"), fe.field(x, 3).alias("size")))
-    entries = F.transform(fields, lambda x: F.struct(x["path"].alias("path"), x["action"].alias("action"), fe.parse_size(x["size"]).alias("size")))
-    return rows.select(*keep, F.explode(entries).alias("e")).select(*keep, "e.*").where("path is not null")
+    return rows.select(*keep, F.explode(fe.entries(F.col("file_ops"))).alias("e")).select(*keep, "e.*").where("path is not null")
 
 
 def removable_files(commit_changes: DataFrame) -> DataFrame:

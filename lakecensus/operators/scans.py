@@ -43,10 +43,10 @@ def chunk_of(seq: Column, boundaries: list[int]) -> Column:
     return range_index(seq + 1, boundaries)
 
 
-def with_chunk(df: DataFrame, boundaries: list[int]) -> DataFrame:
+def with_chunk(df: DataFrame, boundaries: list[int], order: str = "seq") -> DataFrame:
     """``df`` with ``_chunk``, generated rather than computed in place: the optimizer
-    would otherwise repeat the lookup on tables joined by chunk, which have no ``seq``."""
-    return df.select("*", F.explode(F.array(chunk_of(F.col("seq"), boundaries))).alias("_chunk"))
+    would otherwise repeat the lookup on tables joined by chunk, which have no such column."""
+    return df.select("*", F.explode(F.array(chunk_of(F.col(order), boundaries))).alias("_chunk"))
 
 
 def running_by_key(
@@ -57,30 +57,39 @@ def running_by_key(
     lasts: list[str] = (),
     mins: list[str] = (),
     descending: bool = False,
+    order: str = "seq",
 ) -> DataFrame:
-    """Adds, per ``key`` in ``seq`` order and including the current row:
+    """Adds, per ``key`` in the order of column ``order`` and including the current row:
     ``run_<c>`` running sum of each column in ``sums``, ``last_<c>`` last
     non-null value of each column in ``lasts``, and ``min_<c>`` running
     minimum of each column in ``mins``. ``descending`` scans from the
-    highest seq down.
+    highest value down. Without ``boundaries`` each key is one window.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    by = F.col(order).desc() if descending else F.col(order)
+    if not boundaries:
+        whole = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(
+            "*",
+            *[F.sum(c).over(whole).alias(f"run_{c}") for c in sums],
+            *[F.last(c, ignorenulls=True).over(whole).alias(f"last_{c}") for c in lasts],
+            *[F.min(c).over(whole).alias(f"min_{c}") for c in mins],
+        )
     # The rows, partitioned by (key, chunk), are written once to the
     # checkpoint folder: the chunk summaries, the join with their prefixes
     # and the window within each chunk all read that partitioning, so the
     # input is computed once and the big side never shuffles again. The key
     # is one struct, which also joins where a part of it is null.
     chunked = (
-        with_chunk(df.withColumn("_key", F.struct(*keys)), boundaries)
+        with_chunk(df.withColumn("_key", F.struct(*keys)), boundaries, order)
         .repartition("_key", "_chunk")
         .checkpoint(eager=True)
     )
-    order = F.col("seq").desc() if descending else F.col("seq")
     chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk")
     summary = chunked.groupBy("_key", "_chunk").agg(
         *[F.sum(c).alias(f"_s_{c}") for c in sums],
         *[(F.min if descending else F.max)(
-            F.when(F.col(c).isNotNull(), F.struct(F.col("seq"), F.col(c).alias("v")))).alias(f"_l_{c}")
+            F.when(F.col(c).isNotNull(), F.struct(F.col(order), F.col(c).alias("v")))).alias(f"_l_{c}")
           for c in lasts],
         *[F.min(c).alias(f"_m_{c}") for c in mins],
     )
@@ -91,7 +100,7 @@ def running_by_key(
         *[F.last(F.col(f"_l_{c}.v"), ignorenulls=True).over(before).alias(f"_pl_{c}") for c in lasts],
         *[F.min(f"_m_{c}").over(before).alias(f"_pm_{c}") for c in mins],
     )
-    within = Window.partitionBy("_key", "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_key", "_chunk").orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
     joined = chunked.join(prefix, ["_key", "_chunk"])
     return joined.select(
         *df.columns,

@@ -88,13 +88,9 @@ def project_table_changes(spark: SparkSession, location: str) -> DataFrame:
     return _pipeline(spark, location).table_changes
 
 
-def _commits_once(p: AssetPipeline) -> DataFrame:
-    return p.commits_with_files
-
-
 def project_commit_changes(spark: SparkSession, location: str) -> DataFrame:
     """Typed commit fields and committed flags of every commit change of the log."""
-    return _commits_once(_pipeline(spark, location)).select(
+    return _pipeline(spark, location).commits_with_files.select(
         "seq", "op", "table_id", "partition_desc", "commit_op", "committed", "before_committed", "file_ops"
     )
 
@@ -117,7 +113,7 @@ def decode_file_manifest(spark: SparkSession, location: str) -> DataFrame:
 
 def invalid_file_entries(spark: SparkSession, location: str) -> DataFrame:
     """Every file entry that cannot be decoded, with the reason."""
-    return changes.invalid_file_entries(_commits_once(_pipeline(spark, location)))
+    return changes.invalid_file_entries(_pipeline(spark, location).checked)
 
 
 # -- partitions -----------------------------------------------------------
@@ -154,7 +150,7 @@ def partition_anomaly_audit(spark: SparkSession, location: str) -> DataFrame:
 
 def file_actions_by_partition(spark: SparkSession, location: str) -> DataFrame:
     """Entries and bytes per partition and file action over committed additions."""
-    return partitions.file_actions_by_partition(_pipeline(spark, location).additions_manifest)
+    return partitions.file_actions_by_partition(_pipeline(spark, location).added_files("action", "size"))
 
 
 def top_partitions_by_base_files(spark: SparkSession, location: str) -> DataFrame:
@@ -227,22 +223,18 @@ def late_change_report(spark: SparkSession, location: str) -> DataFrame:
     landed = p.changes.filter(
         (F.col("source") == "feed") & F.col("in_log") & F.col("table_id").isNotNull()
     ).select("seq", "table_id", "relation", "landed_at")
-    return reports.late_change_report(landed, p.seq_boundaries)
-
-
-def _additions_once(p: AssetPipeline) -> DataFrame:
-    return p.additions_manifest
+    return reports.late_change_report(landed, p.rows_per_chunk)
 
 
 def approx_file_size_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate p50, p90, p99 of added file sizes per namespace."""
     p = _pipeline(spark, location)
-    return reports.approx_file_size_quantiles(_additions_once(p), p.table_assets)
+    return reports.approx_file_size_quantiles(p.added_files("size"), p.table_assets)
 
 
 def approx_distinct_files_per_table(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct file paths each table has committed."""
-    return reports.approx_distinct_files_per_table(_additions_once(_pipeline(spark, location)))
+    return reports.approx_distinct_files_per_table(_pipeline(spark, location).added_files("path"))
 
 
 # -- groups ---------------------------------------------------------------

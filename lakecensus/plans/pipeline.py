@@ -201,9 +201,8 @@ class AssetPipeline:
     # -- manifest --------------------------------------------------------
     @cached_property
     def manifest(self) -> DataFrame:
-        return changes.decode_file_manifest(self.commits_with_files)
+        return changes.decode_file_manifest(self.checked)
 
-    @cached_property
-    def additions_manifest(self) -> DataFrame:
-        """Manifest rows of committed appends and compactions."""
-        return changes.decode_file_manifest(changes.committed_additions(self.commits_with_files))
+    def added_files(self, *fields: str) -> DataFrame:
+        """Manifest rows of committed appends and compactions, with only ``fields`` of each file entry."""
+        return changes.decode_file_manifest(self.checked, fields, additions=True)
