@@ -253,6 +253,29 @@ def test_texts_of_the_template_inside_the_article_are_left_out(spark):
     assert main_texts(spark, copies) == [f"{texts[7]}\n{n} readers" for n in (5, 6, 7)]
 
 
+def test_headings_that_all_pages_share_stay_in_the_text(spark):
+    pages = [f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Salt<li>{i} eggs</ul><h2>Method</h2><table><tr><th>Step<td>Stir {i} times</table>"
+             f"<dl><dt>Serves<dd>{i}</dl><p>Print this page</p></article>" for i in range(6)]
+    assert main_texts(spark, pages) == [f"Dish {i}\nIngredients\nSalt\n{i} eggs\nMethod\nStep\nStir {i} times\nServes\n{i}" for i in range(6)]
+
+
+def test_site_header_outside_the_article_is_left_out(spark):
+    text = "Long text of the page"
+    pages = [f"<body><div class=header>Site name {i}</div><p>{text} {i}</p><p>more {i}</p></body>" for i in range(4)]
+    assert main_texts(spark, pages) == [f"{text} {i}\nmore {i}" for i in range(4)]
+    own = [f"<article><div class=header>Title {i}</div><p>{text} {i}</p></article>" for i in range(2)]
+    own += [f"<body><div class=has-header><div class=post-header>Title {i}</div><p>{text} {i}</p></div></body>" for i in (2, 3)]
+    assert main_texts(spark, own[:2]) == [f"Title {i}\n{text} {i}" for i in range(2)]
+    assert [[t for n, t in wrappers.slots(p) if "!" not in n] for p in own[2:]] == [[f"Title {i}", f"{text} {i}"] for i in (2, 3)]
+
+
+def test_teasers_marked_up_as_articles_are_left_out(spark):
+    teaser, text = "<article><h3>Other {0}</h3><p>Read on {0}</p></article>", "<article><h1>T {0}</h1><p>Long text of page {0}</p>{1}</article>"
+    kinds = [text.format("{0}", "") + teaser, teaser + text.format("{0}", ""), text.format("{0}", teaser), f"<article><p>T {{0}}</p>{text.format('{0}', '')}</article>"]
+    got = main_texts(spark, [f"<body><main>{k.format(i)}</main></body>" for i, k in enumerate(kinds)])
+    assert got == [f"T {i}\nLong text of page {i}" for i in range(3)] + ["T 3\nT 3\nLong text of page 3"]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = spark.createDataFrame([], DOCS)
     assert near_copies.find_components(none).isEmpty() and repeats.without_repeats(none).isEmpty()
