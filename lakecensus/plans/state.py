@@ -1,19 +1,19 @@
 """Saved state and incremental application of new changes.
 
-State is a set of Parquet tables under one root:
+State is a set of tables under one root, each stored by buckets of tables
+(:class:`BucketStore`):
 
-* ``changes/version=<n>/``: the narrow typed changes of the log that
-  version ``n`` added (append-only; one row per change);
-* ``v=<n>/partitions``, ``v=<n>/tables``, ``v=<n>/table_rows``,
-  ``v=<n>/contributions``: per-partition measures, described tables, the
-  table report's new rows and the per-(level, group, table) contributions
-  after version ``n``.
+* ``changes``: the narrow typed changes of the log, one row per change;
+* ``partitions``, ``tables``, ``table_rows``, ``contributions``: per-partition
+  measures, described tables, the table report's new rows and the
+  per-(level, group, table) contributions.
 
 Applying a batch of changes recomputes only the tables they touch, from the
 full history of those tables, so a change that arrives late is placed at its
-``seq`` exactly as a full run would place it. Version ``n`` reads only
-version ``n - 1`` and writes only its own folders, so a replayed batch
-rewrites the same files and never reads what it writes.
+``seq`` exactly as a full run would place it. A version reads and writes the
+buckets of its own tables only, so its cost follows the batch and its tables,
+not the age of the job. It reads what earlier versions wrote and adds parts named
+after itself; a replayed batch writes the same parts again.
 """
 
 from __future__ import annotations
@@ -22,14 +22,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakecensus import schemas
 from lakecensus.operators import groups, upserts
+from lakecensus.operators.partitions import PARTITION_KEY
+from lakecensus.plans.buckets import BucketStore
 from lakecensus.plans.pipeline import AssetPipeline
-from lakecensus.session import path_exists
-
-STATE_TABLES = ("partitions", "tables", "table_rows", "contributions")
+from lakecensus.session import checkpoint_root, path_exists
+
+BUCKETS = 16
+
+CHANGES = (
+    "source string, seq bigint, relation string, op string, reason string, in_log boolean, has_image boolean, "
+    "before_committed boolean, table_id string, partition_desc string, commit_op string, committed boolean, "
+    "n_files bigint, n_bytes bigint, table_name string, namespace string, domain string, creator string, "
+    "landed_at timestamp"
+)
+PARTITIONS = (
+    "table_id string, partition_desc string, file_counts bigint, file_total_size bigint, file_base_count bigint, "
+    "file_base_size bigint, last_seq bigint"
+)
+TABLES = (
+    "table_id string, table_name string, domain string, creator string, namespace string, "
+    "partition_counts bigint, file_counts bigint, file_total_size bigint, file_base_count bigint, "
+    "file_base_size bigint, seq bigint"
+)
+TABLE_ROWS = (
+    "table_id string, table_name string, domain string, creator string, namespace string, "
+    "partition_counts bigint, file_counts bigint, file_total_size bigint, file_base_count bigint, "
+    "file_base_size bigint"
+)
+CONTRIBUTIONS = (
+    "level string, group_value string, table_id string, active boolean, partition_counts bigint, "
+    "file_counts bigint, file_total_size bigint, file_base_count bigint, file_base_size bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -57,64 +83,68 @@ class AssetState:
 
 
 class StateStore:
-    """Versioned asset state under one root folder."""
+    """Versioned asset state under one root folder.
+
+    ``buckets`` is how many parts the tables are dealt to; more of them make
+    small batches cheaper. It must stay the same as long as the state is used.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        bucket = F.pmod(F.xxhash64("table_id"), F.lit(buckets))
 
-    def _changes_path(self) -> str:
-        return f"{self.root}/changes"
+        def store(name: str, schema: str, keys: list[str]) -> BucketStore:
+            return BucketStore(spark, f"{self.root}/{name}", schema, keys, bucket)
+
+        self.changes = store("changes", CHANGES, ["source", "seq"])
+        self.partitions = store("partitions", PARTITIONS, PARTITION_KEY)
+        # A table that has no rows left is kept as one that is not live.
+        self.by_table = {
+            name: store(name, f"{schema}, live boolean", ["table_id"])
+            for name, schema in (("tables", TABLES), ("table_rows", TABLE_ROWS), ("contributions", CONTRIBUTIONS))
+        }
 
-    def _table_path(self, version: int, name: str) -> str:
-        return f"{self.root}/v={version}/{name}"
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/versions/version={version}"
 
-    def history(self, below: int, schema: T.StructType) -> DataFrame:
-        """Changes added by versions before ``below``."""
-        path = self._changes_path()
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        # A stop during the first write leaves a folder without files, hence the declared schema.
-        declared = T.StructType([*schema.fields, T.StructField("version", T.IntegerType())])
-        df = self.spark.read.schema(declared).parquet(path)
-        return df.filter(F.col("version") < below).drop("version").select(*schema.fieldNames())
+    def complete(self, version: int) -> bool:
+        """Whether all tables of ``version`` were written in full."""
+        return path_exists(self.spark, f"{self._version_path(version)}/_SUCCESS")
 
     def load(self, version: int) -> AssetState | None:
-        """The state after ``version``, if all of its tables were written in full."""
-        # Tables are written in this order, each with a marker at its end.
-        if version < 0 or not path_exists(self.spark, f"{self._table_path(version, STATE_TABLES[-1])}/_SUCCESS"):
+        """The state after ``version``, if it is complete."""
+        if not self.complete(version):
             return None
-        read = self.spark.read.parquet
-        return AssetState(*[read(self._table_path(version, name)) for name in STATE_TABLES])
+        per_table = {n: s.latest(version + 1).filter("live").drop("live") for n, s in self.by_table.items()}
+        return AssetState(partitions=self.partitions.latest(version + 1), **per_table)
 
     def apply(self, new_changes: DataFrame, version: int) -> AssetState:
         """Adds typed changes of the log as ``version`` and saves the new state.
 
         ``new_changes`` holds one narrow row per change (repeats of changes
-        already saved are dropped). Only tables with a new change are
-        recomputed; the others keep their saved rows.
+        already saved for the table are dropped). Only tables with a new
+        change are recomputed; the others keep their saved rows.
         """
-        keyed = new_changes.filter(F.col("in_log") & F.col("table_id").isNotNull())
-        previous = self.history(version, keyed.schema)
-        fresh = keyed.join(previous.select("source", "seq"), ["source", "seq"], "left_anti")
-        fresh.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(
-            f"{self._changes_path()}/version={version}"
-        )
-        fresh = self.spark.read.parquet(f"{self._changes_path()}/version={version}").drop("version")
-        touched = fresh.select("table_id").distinct()
-        touched_history = previous.join(touched, "table_id", "left_semi").unionByName(fresh)
-
-        pipeline = AssetPipeline(typed_changes=touched_history)
+        checkpoint_root(self.spark)
+        keyed = new_changes.filter(F.col("in_log") & F.col("table_id").isNotNull()).checkpoint(eager=True)
+        buckets = self.changes.buckets_of(keyed)
+        known = self.changes.latest(version, buckets).select("source", "seq")
+        fresh = keyed.join(known, ["source", "seq"], "left_anti")
+        self.changes.save(fresh, version)
+        touched = fresh.select("table_id").distinct().checkpoint(eager=True)
+
+        history = self.changes.latest(version + 1, buckets).join(touched, "table_id", "left_semi")
+        pipeline = AssetPipeline(typed_changes=history)
+        self.partitions.save(pipeline.partition_assets, version)
         recomputed = {
-            "partitions": pipeline.partition_assets,
             "tables": pipeline.table_assets,
             "table_rows": upserts.new_table_rows(pipeline.table_assets_history),
             "contributions": pipeline.contributions,
         }
-        before = self.load(version - 1)
         for name, rows in recomputed.items():
-            if before is not None:
-                kept = getattr(before, name).join(touched, "table_id", "left_anti")
-                rows = kept.unionByName(rows)
-            rows.write.mode("overwrite").parquet(self._table_path(version, name))
+            rows = touched.join(rows.withColumn("live", F.lit(True)), "table_id", "left")
+            self.by_table[name].save(rows.fillna(False, ["live"]), version)
+        given = keyed.agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("table_id").alias("n_tables"))
+        given.write.mode("overwrite").parquet(self._version_path(version))
         return self.load(version)
