@@ -127,7 +127,8 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
     content checks), in_log (the change belongs to ``L``), has_image,
     before_committed, img (parsed image), before, after, topic, value,
     landed_at, ts_ms (when the change was made), row_id (the catalog row it
-    changes), rank (which delivery of a ``seq`` stands for the change).
+    changes), commit_ts (a commit's own timestamp), rank (which delivery of a
+    ``seq`` stands for the change).
     """
     value = F.col("value")
     ok_json = value.isNotNull() & is_json_object(value)
@@ -185,6 +186,7 @@ def typed_feed_changes(feed: DataFrame, marks: dict[str, int]) -> DataFrame:
         "value",
         "landed_at",
         "ts_ms",
+        F.timestamp_millis(F.get_json_object(image, "$.timestamp").try_cast("bigint")).alias("commit_ts"),
         delivery_rank(F.col("topic"), F.col("value")).alias("rank"),
     )
     return typed.withColumn("row_id", _row_id())
@@ -217,7 +219,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
             files.alias("file_ops"),
         )
 
-    def common(relation: str, image: Column) -> list[Column]:
+    def common(relation: str, image: Column, commit_ts: Column) -> list[Column]:
         return [
             F.lit("snapshot").alias("source"),
             F.col("seq"),
@@ -235,6 +237,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
             F.to_json(F.struct("*")).alias("value"),
             F.lit(None).cast("timestamp").alias("landed_at"),
             F.lit(None).cast("bigint").alias("ts_ms"),
+            commit_ts.cast("timestamp").alias("commit_ts"),
             delivery_rank(null_s, null_s).alias("rank"),
         ]
 
@@ -246,6 +249,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
                 F.col("commit_id"), F.col("partition_desc"), F.col("commit_op"),
                 F.lower(F.col("committed").cast("string")), F.col("file_ops"),
             ),
+            F.col("commit_ts"),
         )
     )
     tables = table_info_snapshot.select(
@@ -255,6 +259,7 @@ def typed_snapshot_changes(commit_snapshot: DataFrame, table_info_snapshot: Data
                 F.col("table_id"), F.col("table_name"), F.col("table_namespace"), F.col("domain"),
                 F.col("creator"), null_s, null_s, null_s, null_s, F.lit(None).cast("array<string>"),
             ),
+            F.lit(None),
         )
     )
     return commits.unionByName(tables).withColumn("row_id", _row_id())

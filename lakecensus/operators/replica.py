@@ -69,15 +69,20 @@ def living_commits(feed_changes: DataFrame, commit_snapshot: DataFrame) -> DataF
     return _latest(fed.unionByName(read), "commit_id", ["table_id", "partition_desc", "commit_op", "committed", "file_ops", "commit_ts"])
 
 
-def living_tables(feed_changes: DataFrame, table_info_snapshot: DataFrame) -> DataFrame:
-    """The ``table_info`` rows that exist after the whole change log."""
+def table_versions(feed_changes: DataFrame, table_info_snapshot: DataFrame) -> DataFrame:
+    """``seq``, ``op`` and all fields of every ``table_info`` change of the log; repeated deliveries stay."""
     image = F.from_json(row_image(F.col("before"), F.col("after")), TABLE_IMAGE).alias("i")
     fed = feed_changes.where(F.col("relation") == schemas.TABLE_RELATION).select("seq", "op", image).select("seq", "op", "i.*")
     read = table_info_snapshot.select("seq", F.lit("read").alias("op"), "table_id", *TABLE_FIELDS)
-    return _latest(fed.unionByName(read), "table_id", TABLE_FIELDS)
+    return fed.unionByName(read)
+
+
+def living_tables(feed_changes: DataFrame, table_info_snapshot: DataFrame) -> DataFrame:
+    """The ``table_info`` rows that exist after the whole change log."""
+    return _latest(table_versions(feed_changes, table_info_snapshot), "table_id", TABLE_FIELDS)
 
 
-def _file_entries(rows: DataFrame, keep: list[str]) -> DataFrame:
+def file_entries(rows: DataFrame, keep: list[str]) -> DataFrame:
     """One row per Base64 entry of ``file_ops``: path, action and size, the size null where it is no number."""
     return rows.select(*keep, F.explode(fe.entries(F.col("file_ops"))).alias("e")).select(*keep, "e.*").where("path is not null")
 
@@ -93,7 +98,7 @@ def removable_files(commit_changes: DataFrame) -> DataFrame:
         F.max_by("op", "seq").alias("last_op"), F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("deleted_seq")
     )
     gone = last.where("last_op = 'delete'").select("row_id", "deleted_seq")
-    named = _file_entries(commit_changes, ["row_id"]).where("path != ''").groupBy("row_id", "path").agg(F.max("size").alias("size"))
+    named = file_entries(commit_changes, ["row_id"]).where("path != ''").groupBy("row_id", "path").agg(F.max("size").alias("size"))
     return (
         named.join(gone, "row_id", "left")
         .groupBy("path")
@@ -129,7 +134,7 @@ def compaction_plan(commits: DataFrame, task_bytes: int = TASK_BYTES, rows_per_c
     their path, whose range is cut into equal chunks, so a huge partition spreads over many tasks.
     """
     key = ["table_id", "partition_desc"]
-    entries = _file_entries(commits.where("committed"), key).where("size is not null")
+    entries = file_entries(commits.where("committed"), key).where("size is not null")
     files = entries.groupBy(*key, "path").agg(
         F.max("size").alias("size"), F.count_if(F.col("action") == "add").alias("added"), F.count_if(F.col("action") == "del").alias("deleted")
     )

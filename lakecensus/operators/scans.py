@@ -115,8 +115,12 @@ def previous_by_key(df: DataFrame, key: list[str], boundaries: list[int], cols:
 
     Within a chunk it is the preceding row's value; for a chunk's first row
     it is the last row of the nearest earlier chunk of the key. Columns must
-    not be null on rows (a null reads as "no previous row").
+    not be null on rows (a null reads as "no previous row"). Without
+    ``boundaries`` each key is one window.
     """
+    if not boundaries:
+        whole = Window.partitionBy(*key).orderBy("seq")
+        return df.select("*", *[F.lag(c).over(whole).alias(f"prev_{c}") for c in cols])
     chunked = (
         with_chunk(df.withColumn("_key", F.struct(*key)), boundaries)
         .repartition("_key", "_chunk")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecensus import schemas
-from lakecensus.operators import changes, charges, groups, partitions, replica, reports, tables, upserts
+from lakecensus.operators import changes, charges, cleanup, columns, groups, partitions, replica, reports, scans, tables, upserts
 from lakecensus.plans.pipeline import AssetPipeline, CatalogInputs, load_inputs, load_snapshots
 from lakecensus.session import new_work_dir
 from lakecensus.sinks import reports as sink
@@ -344,13 +344,58 @@ def compaction_plan(spark: SparkSession, location: str) -> DataFrame:
     return replica.compaction_plan(commits)
 
 
-def storage_chargeback(spark: SparkSession, location: str) -> DataFrame:
-    """Byte-hours and tables per day and domain since the snapshot."""
-    p = AssetPipeline(load_inputs(spark, location), keep=("ts_ms",))
+def _snapshot_time(spark: SparkSession, location: str) -> int:
+    """When the later of the two snapshots was taken, in microseconds."""
     marks = catalog.read_table(spark, location, "snapshot_marks", schemas.SNAPSHOT_MARKS)
-    since = marks.agg(F.max(F.unix_micros("taken_at"))).first()[0] or 0
+    return marks.agg(F.max(F.unix_micros("taken_at"))).first()[0] or 0
+
+
+def _timed_history(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame, int, list[int]]:
+    """The table history, the time of each change of the feed, the snapshot's time, and where to cut long scans."""
+    p = AssetPipeline(load_inputs(spark, location), keep=("ts_ms",))
     times = p.changes.where((F.col("source") == "feed") & F.col("in_log")).select("seq", "ts_ms")
-    return charges.storage_chargeback(p.table_assets_history, times, since, p.seq_boundaries)
+    return p.table_assets_history, times, _snapshot_time(spark, location), p.seq_boundaries
+
+
+def storage_chargeback(spark: SparkSession, location: str) -> DataFrame:
+    """Byte-hours and tables per day and domain since the snapshot."""
+    return charges.storage_chargeback(*_timed_history(spark, location))
+
+
+def storage_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Each table's daily growth so far and its expected size in thirty days."""
+    return charges.storage_forecast(*_timed_history(spark, location))
+
+
+def commit_cleanup_plan(spark: SparkSession, location: str) -> DataFrame:
+    """Commits that can be deleted: of dropped tables, abandoned ones, and those that a compaction replaced."""
+    p = AssetPipeline(load_inputs(spark, location), keep=("row_id", "ts_ms", "commit_ts"))
+    own = F.when(F.col("source") == "snapshot", F.lit(_snapshot_time(spark, location))).otherwise(F.col("ts_ms") * 1000)
+    now = p.changes.where("in_log").agg(F.max(own)).first()[0] or 0
+    return cleanup.commit_cleanup_plan(p.changes, p.table_changes, now)
+
+
+def misplaced_files(spark: SparkSession, location: str) -> DataFrame:
+    """Live data files that lie outside their table's folder."""
+    return cleanup.misplaced_files(*replica_tables(spark, location, new_work_dir(spark, "misplaced-files")))
+
+
+def lost_change_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Changes that don't fit what the log showed of their catalog row before."""
+    p = _pipeline(spark, location)
+    feed = replica.log_changes(p.typed_feed, _written_contested(p, new_work_dir(spark, "lost-changes")))
+    snapshot = cleanup.snapshot_row_states(p.inputs.commit_snapshot, p.inputs.table_info_snapshot)
+    states = cleanup.feed_row_states(feed).union(snapshot).checkpoint()
+    return cleanup.lost_change_audit(states, scans.seq_boundaries(states.select("seq")))
+
+
+def column_history(spark: SparkSession, location: str) -> DataFrame:
+    """Which columns each table had, of which type, and between which log positions."""
+    p = _pipeline(spark, location)
+    feed = replica.log_changes(p.typed_feed, _written_contested(p, new_work_dir(spark, "columns")))
+    versions = replica.table_versions(feed, p.inputs.table_info_snapshot).where("table_id is not null")
+    versions = versions.select("table_id", "seq", "op", "table_schema").dropDuplicates(["table_id", "seq"]).checkpoint()
+    return columns.column_history(versions, scans.seq_boundaries(versions.select("seq")))
 
 
 # -- as of a log position -------------------------------------------------

@@ -77,7 +77,7 @@ class AssetPipeline:
     Built from catalog inputs, or from already typed changes (one narrow row
     per change, as :func:`changes.distinct_changes` makes them) when the
     caller keeps its own change history, as the incremental jobs do. ``keep``
-    names columns that ``changes`` holds beside the usual ones: ``row_id``, ``ts_ms``.
+    names columns that ``changes`` holds beside the usual ones: ``row_id``, ``ts_ms``, ``commit_ts``.
     """
 
     def __init__(
