@@ -10,8 +10,8 @@ Documents that agree in a band of coordinates are candidates; shingle sets
 in full decide. Equal sets are one node from the start. Each node is first
 compared with a few that stand for its buckets, so that a large group of copies
 costs a few comparisons per node. Nodes of one bucket that are in different
-components after that are compared with each other, unless they have too many
-shingles of their own to be alike.
+components after that are compared by what sets them apart from a typical node of
+the bucket: only nodes that share enough of it can be alike.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecensus.llm.batches import with_computed
@@ -150,10 +150,10 @@ def find_components(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     able = F.col("n") - F.col("lone")
     rated = rated.join(least, "bucket").where(able * 100 >= F.greatest("n", F.col("least") + F.col("lone")) * like.percent).drop("least")
     left = stored(_apart(rated), "left")
-    right = left.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "n", "lone")])
-    both = F.least(able, F.col("n_b") - F.col("lone_b"))
-    rest = left.join(right, "bucket").where("root < root_b").where(both * 100 >= (F.col("n") + F.col("n_b") - both) * like.percent)
-    pairs = stored(_ordered(rest.select("node", F.col("node_b").alias("other"))), "last-pairs")
+    spokes = stored(_spokes(left, sets, like), "spokes")
+    links = links.union(stored(spokes.where("alike").select(F.col("node").alias("a"), F.col("centre").alias("b")), "spoke-links"))
+    roots = components(links)
+    pairs = stored(_sharing_pairs(stored(_with_roots(spokes.drop("root"), roots), "rooted-spokes"), like), "last-pairs")
     last = stored(_alike(pairs, sets, like), "last")
     if not last.isEmpty():
         roots = components(links.union(last))
@@ -200,6 +200,57 @@ def _lone_shingles(sets: DataFrame) -> DataFrame:
     return sets.select("node", "n").join(lone, "node", "left").fillna(0, ["lone"])
 
 
+def _spokes(members: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """``(centre, node, root, slack, away, alike)``: how each node differs from the most typical nodes of its buckets.
+
+    ``away`` holds the shingles that only one of node and centre has. Two sets are
+    alike if ``(100 - percent) * (n + n_b)`` reaches ``100 + percent`` times
+    the number of shingles in which they differ. ``slack`` is a node's share of
+    that: what its size allows less what its way to the centre uses.
+    """
+    typical = members.groupBy("bucket").agg(F.min(F.struct(F.col("lone") / F.col("n"), "node")).alias("hub"))
+    ways = members.join(typical, "bucket").select("node", "root", F.col("hub.node").alias("centre")).distinct()
+    centres = sets.select(F.col("node").alias("centre"), F.col("n").alias("n_b"), F.col("shingles").alias("y")).join(ways, "centre", "left_semi")
+    away = F.concat(F.array_except("shingles", "y"), F.array_except("y", "shingles"))
+    met = ways.join(sets.join(ways, "node", "left_semi"), "node").join(centres, "centre").select("centre", "node", "root", "n", "n_b", away.alias("away"))
+    slack = F.col("n") * (100 - like.percent) - F.size("away") * (100 + like.percent)
+    alike = (F.col("node") != F.col("centre")) & (slack + F.col("n_b") * (100 - like.percent) >= 0)
+    return met.select("centre", "node", "root", slack.alias("slack"), "away", alike.alias("alike"))
+
+
+def _sharing_pairs(spokes: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs ``(a, b)`` of nodes around one centre, in different components, that may be alike.
+
+    If the slacks of two nodes add up to nothing or more, both are alike with
+    the centre, so they are in one component. All others must differ from the centre
+    in the same way at some places: the less slack, the more of them.
+    A node that needs ``k`` of its ``m`` shared differences meets its partners among its ``m - k + 1``
+    rarest ones. So members of a large group meet those that were changed at the same place, not each other.
+    """
+    step = 2 * (100 + like.percent)
+    # The most slack that a node of another component has.
+    per_root = spokes.groupBy("centre", "root").agg(F.max("slack").alias("slack"))
+    top = per_root.groupBy("centre").agg(F.max(F.struct("slack", "root")).alias("top"))
+    next_best = F.max(F.when(F.col("root") != F.col("top.root"), F.col("slack"))).alias("next")
+    best = per_root.join(top, "centre").groupBy("centre").agg(F.first("top").alias("top"), next_best).where("next is not null")
+    other = F.when(F.col("root") == F.col("top.root"), F.col("next")).otherwise(F.col("top.slack"))
+    needs = F.greatest(F.ceil(-(F.col("slack") + other) / step), F.lit(1))
+    rated = spokes.join(best, "centre").select("centre", "node", "root", "slack", "away", needs.alias("needs")).where(F.size("away") >= F.col("needs"))
+
+    places = rated.select("centre", "node", "root", "slack", "needs", F.explode("away").alias("place"))
+    owners = places.groupBy("centre", "place").agg(F.count(F.lit(1)).alias("owners")).where("owners > 1")
+    of_node = Window.partitionBy("centre", "node")
+    ranked = places.join(owners, ["centre", "place"]).select(
+        "centre", "place", "node", "root", "slack", "needs",
+        F.row_number().over(of_node.orderBy("owners", "place")).alias("rank"), F.count(F.lit(1)).over(of_node).alias("shared"),
+    )
+    rare = ranked.where("rank <= shared - needs + 1").drop("rank", "needs").checkpoint()
+    right = rare.select("centre", "place", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "slack", "shared")])
+    enough = F.col("slack") + F.col("slack_b") + F.least("shared", "shared_b") * step >= 0
+    met = rare.join(right, ["centre", "place"]).where("root < root_b").where(enough)
+    return _ordered(met.select("node", F.col("node_b").alias("other")))
+
+
 def _alike(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """Those of ``pairs (a, b)`` whose full shingle sets are alike enough."""
     a = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("x"))
