@@ -131,12 +131,12 @@ class StateStore:
         buckets = self.changes.buckets_of(keyed)
         known = self.changes.latest(version, buckets).select("source", "seq")
         fresh = keyed.join(known, ["source", "seq"], "left_anti")
-        self.changes.save(fresh, version)
+        self.changes.save(fresh, version, buckets)
         touched = fresh.select("table_id").distinct().checkpoint(eager=True)
 
         history = self.changes.latest(version + 1, buckets).join(touched, "table_id", "left_semi")
-        pipeline = AssetPipeline(typed_changes=history)
-        self.partitions.save(pipeline.partition_assets, version)
+        pipeline = AssetPipeline(typed_changes=history.checkpoint(eager=True)).with_saved_histories()
+        self.partitions.save(pipeline.partition_assets, version, buckets)
         recomputed = {
             "tables": pipeline.table_assets,
             "table_rows": upserts.new_table_rows(pipeline.table_assets_history),
@@ -144,7 +144,7 @@ class StateStore:
         }
         for name, rows in recomputed.items():
             rows = touched.join(rows.withColumn("live", F.lit(True)), "table_id", "left")
-            self.by_table[name].save(rows.fillna(False, ["live"]), version)
+            self.by_table[name].save(rows.fillna(False, ["live"]), version, buckets)
         given = keyed.agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("table_id").alias("n_tables"))
         given.write.mode("overwrite").parquet(self._version_path(version))
         return self.load(version)
