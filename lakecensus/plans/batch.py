@@ -49,7 +49,7 @@ def run_asset_reports(
 
     Returns the reports as read back from ``target``.
     """
-    pipeline = AssetPipeline(inputs)
+    pipeline = AssetPipeline(inputs, keep=changes.REJECTED_RECORD)
     history_path = f"{work}/table_assets_history"
     pipeline.table_assets_history.write.mode("overwrite").parquet(history_path)
     history = spark.read.parquet(history_path)
@@ -64,7 +64,7 @@ def run_asset_reports(
         for level in schemas.LEVELS:
             new[level] = upserts.upsert_group_assets(priors[level], new[level], level)
     sink.write_reports(new, target)
-    sink.write_quarantine(changes.reject_changes(pipeline.checked), f"{target}/quarantine")
+    sink.write_quarantine(changes.rejected_changes(pipeline.changes), f"{target}/quarantine")
     return sink.read_reports(spark, target)
 
 
