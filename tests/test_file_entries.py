@@ -31,3 +31,17 @@ def test_fields_and_sizes(spark):
 def test_each_field_is_searched_once(spark):
     files = spark.createDataFrame([], "f array<string>").select(fe.entries(F.col("f")).alias("e"))
     assert files._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 3
+
+
+def test_only_whole_base64_is_decoded(spark):
+    """Entries made up for the test; white space, wrong padding and single characters left over are refused."""
+    good = ["", "QQ", "QQ==", "QUI", "QUI=", "QUJD", "QUJDRA", "+/+/", "QR=="]
+    bad = ["Q", "QQ=", "QUI==", "QUJDR", "QUJD====", "QUJD=", "Q=Q=", "QUI\n", "QQ\n==", "QUJD\n", " QUJD", "QU JD", "QUJDR\n", "QUJD    ", "QUI=\n", "QÜJD", "QU-_", "=", "==", "====", None]
+    texts = spark.createDataFrame([(good + bad,)], "f array<string>").select(fe.decoded_texts(F.col("f"))).first()[0]
+    assert [t is not None for t in texts] == [True] * len(good) + [False] * len(bad)
+
+
+def test_no_entry_is_searched_for_its_alphabet(spark):
+    """The decoder checks it, several times faster than a pattern over whole entries."""
+    sizes = spark.createDataFrame([], "f array<string>").select(fe.files_bytes(F.col("f")))
+    assert "[A-Za-z0-9+/]" not in sizes._jdf.queryExecution().optimizedPlan().toString()
