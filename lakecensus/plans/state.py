@@ -4,9 +4,9 @@ State is a set of tables under one root, each stored by buckets of tables
 (:class:`BucketStore`):
 
 * ``changes``: the narrow typed changes of the log, one row per change;
-* ``partitions``, ``tables``, ``table_rows``, ``contributions``: per-partition
-  measures, described tables, the table report's new rows and the
-  per-(level, group, table) contributions.
+* ``partitions``: per-partition measures;
+* ``tables``: per table, in one write, its described table, the table report's
+  new row and its per-(level, group) contributions.
 
 Applying a batch of changes recomputes only the tables they touch, from the
 full history of those tables, so a change that arrives late is placed at its
@@ -58,6 +58,11 @@ CONTRIBUTIONS = (
 )
 
 
+# Rows of one table, of which each fills one of the structs. A row without any stands
+# for a table that was recomputed, so that a table without results loses its earlier ones.
+TABLE_RESULTS = {"described": TABLES, "table_row": TABLE_ROWS, "contribution": CONTRIBUTIONS}
+
+
 @dataclass(frozen=True)
 class AssetState:
     """The state of the asset jobs after one version, as DataFrames."""
@@ -99,11 +104,8 @@ class StateStore:
 
         self.changes = store("changes", CHANGES, ["source", "seq"])
         self.partitions = store("partitions", PARTITIONS, PARTITION_KEY)
-        # A table that has no rows left is kept as one that is not live.
-        self.by_table = {
-            name: store(name, f"{schema}, live boolean", ["table_id"])
-            for name, schema in (("tables", TABLES), ("table_rows", TABLE_ROWS), ("contributions", CONTRIBUTIONS))
-        }
+        results = ", ".join(f"{name} struct<{fields.replace(' ', ': ').replace(',: ', ', ')}>" for name, fields in TABLE_RESULTS.items())
+        self.tables = store("tables", f"table_id string, {results}", ["table_id"])
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/version={version}"
@@ -116,35 +118,42 @@ class StateStore:
         """The state after ``version``, if it is complete."""
         if not self.complete(version):
             return None
-        per_table = {n: s.latest(version + 1).filter("live").drop("live") for n, s in self.by_table.items()}
-        return AssetState(partitions=self.partitions.latest(version + 1), **per_table)
+        saved = self.tables.latest(version + 1)
+        described, table_rows, contributions = (saved.filter(F.col(name).isNotNull()).select(f"{name}.*") for name in TABLE_RESULTS)
+        return AssetState(self.partitions.latest(version + 1), described, table_rows, contributions)
 
     def apply(self, new_changes: DataFrame, version: int) -> AssetState:
         """Adds typed changes of the log as ``version`` and saves the new state.
 
-        ``new_changes`` holds one narrow row per change (repeats of changes
-        already saved for the table are dropped). Only tables with a new
-        change are recomputed; the others keep their saved rows.
+        ``new_changes`` holds one narrow row per change, saved by the caller, as it is
+        read more than once (repeats of changes already saved for the table are
+        dropped). Only tables with a new change are recomputed; the others keep their saved rows.
         """
         checkpoint_root(self.spark)
-        keyed = new_changes.filter(F.col("in_log") & F.col("table_id").isNotNull()).checkpoint(eager=True)
-        buckets = self.changes.buckets_of(keyed)
-        known = self.changes.latest(version, buckets).select("source", "seq")
-        fresh = keyed.join(known, ["source", "seq"], "left_anti")
-        self.changes.save(fresh, version, buckets)
-        touched = fresh.select("table_id").distinct().checkpoint(eager=True)
+        keyed = new_changes.filter(F.col("in_log") & F.col("table_id").isNotNull())
+        known = self.changes.all_rows(version, self.changes.buckets_of(keyed)).select("source", "seq")
+        fresh = keyed.join(known, ["source", "seq"], "left_anti").checkpoint(eager=True)
+        buckets = self.changes.buckets_of(fresh)
+        if buckets:
+            self._recompute(fresh, version, buckets)
+        given = keyed.agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("table_id").alias("n_tables"))
+        given.write.mode("overwrite").parquet(self._version_path(version))
+        return self.load(version)
 
-        history = self.changes.latest(version + 1, buckets).join(touched, "table_id", "left_semi")
+    def _recompute(self, fresh: DataFrame, version: int, buckets: list[int]) -> None:
+        """Saves changes not saved before, and the new results of their tables."""
+        self.changes.save(fresh, version, buckets)
+        touched = fresh.select("table_id").distinct()
+        history = self.changes.all_rows(version + 1, buckets).join(touched, "table_id", "left_semi")
         pipeline = AssetPipeline(typed_changes=history.checkpoint(eager=True)).with_saved_histories()
         self.partitions.save(pipeline.partition_assets, version, buckets)
         recomputed = {
-            "tables": pipeline.table_assets,
-            "table_rows": upserts.new_table_rows(pipeline.table_assets_history),
-            "contributions": pipeline.contributions,
+            "described": pipeline.table_assets,
+            "table_row": upserts.new_table_rows(pipeline.table_assets_history),
+            "contribution": pipeline.contributions,
         }
-        for name, rows in recomputed.items():
-            rows = touched.join(rows.withColumn("live", F.lit(True)), "table_id", "left")
-            self.by_table[name].save(rows.fillna(False, ["live"]), version, buckets)
-        given = keyed.agg(F.count(F.lit(1)).alias("n_changes"), F.count_distinct("table_id").alias("n_tables"))
-        given.write.mode("overwrite").parquet(self._version_path(version))
-        return self.load(version)
+        rows = touched
+        for name, df in recomputed.items():
+            fields = [c.split()[0] for c in TABLE_RESULTS[name].split(", ")]
+            rows = rows.unionByName(df.select("table_id", F.struct(*fields).alias(name)), allowMissingColumns=True)
+        self.tables.save(rows, version, buckets)
