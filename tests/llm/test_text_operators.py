@@ -253,6 +253,15 @@ def test_texts_of_the_template_inside_the_article_are_left_out(spark):
     assert main_texts(spark, copies) == [f"{texts[7]}\n{n} readers" for n in (5, 6, 7)]
 
 
+def test_every_host_gets_a_wrapper_that_its_texts_are_read_by(spark):
+    rows = [("a", "article", ["article/h1=1", "article/p=2", "article/p=3"], [5, 9, 9]), ("a", "article", ["article/h1=4", "article/p=5", "article/ul/li=6"], [5, 9, 9]), ("b", "main", ["main/p=7"], [9])]
+    streams = spark.createDataFrame(rows, "host string, part string, items array<string>, lengths array<int>")
+    got = {(r["host"], r["part"]): r["wrapper"] for r in wrappers.infer_wrappers(streams).collect()}
+    assert got == {("a", "article"): ["article/h1", "article/p+", "article/ul/li?"], ("b", "main"): ["main/p"]}
+    page = [("article/h1", "T"), ("!nav/p", "Menu"), ("article/p", "one"), ("article/p", "two")]
+    assert wrappers.matched_texts(page, got["a", "article"]) == ["T", "one", "two"]
+
+
 def test_headings_that_all_pages_share_stay_in_the_text(spark):
     pages = [f"<article><h1>Dish {i}</h1><h2>Ingredients</h2><ul><li>Salt<li>{i} eggs</ul><h2>Method</h2><table><tr><th>Step<td>Stir {i} times</table>"
              f"<dl><dt>Serves<dd>{i}</dl><p>Print this page</p></article>" for i in range(6)]
